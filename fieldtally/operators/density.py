@@ -23,7 +23,7 @@ def row_total(counts) -> F.Column:
 def clean_density_rows(bound: DataFrame) -> DataFrame:
     """Cleaned fields of every bound density row, before any row is dropped."""
     staged = bound.select(
-        "sheet_id", "row_no", "n_filled", "date_cell", "year_cell",
+        "sheet_id", "row_no", "n_filled", "date_cell", "year_cell", "count_pos", "count_cells",
         row_total(F.col("count_cells")).alias("row_total"),
         strip(present(F.col("block_cell"))).alias("_block"),
         clean_code(F.col("plot_cell")).alias("plot"),
@@ -32,15 +32,14 @@ def clean_density_rows(bound: DataFrame) -> DataFrame:
     b = F.col("_block")
     usable = b.isNotNull() & (b != "") & (F.lower(b) != "nan")
     return staged.select(
-        "sheet_id", "row_no", "n_filled", "date_cell", "year_cell", "row_total",
+        "sheet_id", "row_no", "n_filled", "date_cell", "year_cell", "count_pos", "count_cells", "row_total",
         F.when(usable, F.coalesce(whole_number_text(b), F.upper(b))).alias("block"), "plot", "species")
 
 
-def density_row_totals(rows: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFrame:
+def density_used(rows: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFrame:
     """Usable tallies: a block, one of the design's plots and a species."""
     return rows.filter(F.col("block").isNotNull() & F.col("plot").isin(*design.plots)
-                       & F.col("species").isNotNull()) \
-        .select("sheet_id", "row_no", "block", "plot", "species", "row_total")
+                       & F.col("species").isNotNull())
 
 
 def density_date(rows: DataFrame, sheets: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.operators import binding, routing, rows
+from fieldtally.operators import binding, quality, routing, rows, similarity, summaries
 from fieldtally.plans.workspace import Workspace
 from fieldtally.sources.tables import read_upload_tables
 
@@ -232,3 +232,175 @@ def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
     r = ws.join_sheets(ws.tables.sheet_rows.select("sheet_id", "row_no", "cells"),
                        ws.chosen.select("sheet_id"), "left_semi")
     return rows.preview_rows(r, 10)
+
+
+# ---- summaries ----------------------------------------------------------------------------
+
+def _sheet_uploads(ws: Workspace) -> DataFrame:
+    """sheet_id -> uploaded_at of its file, for processed sheets."""
+    return ws.chosen.select("sheet_id", "file_id").join(
+        ws.tables.uploads.select("file_id", "uploaded_at"), "file_id")
+
+
+def treatment_cover_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean share of each hit per treatment and year stamp across cover sheets."""
+    ws = workspace(spark, folder)
+    return summaries.treatment_cover_means(ws.hit_counts, ws.point_counts, ws.cover_year, ws.design)
+
+
+def cover_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each hit's mean share from one numeric year to the next."""
+    ws = workspace(spark, folder)
+    return summaries.cover_trend(summaries.treatment_cover_means(ws.hit_counts, ws.point_counts, ws.cover_year))
+
+
+def treatment_density_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Species totals per treatment and date stamp across density sheets."""
+    ws = workspace(spark, folder)
+    return summaries.treatment_density_totals(ws.species_totals, ws.density_date, ws.design)
+
+
+def dominant_species(spark: SparkSession, folder: str) -> DataFrame:
+    """The species with the largest total in each density sheet and plot."""
+    return summaries.dominant_species(workspace(spark, folder).species_totals)
+
+
+def species_occurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each density species occurs, with its overall total."""
+    ws = workspace(spark, folder)
+    return summaries.species_occurrence(ws.species_totals, ws.density_row_totals)
+
+
+def hit_code_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cover hit code in use, with counts and upload times."""
+    ws = workspace(spark, folder)
+    return summaries.hit_code_vocabulary(ws.cover_points, _sheet_uploads(ws))
+
+
+def top_hits_per_treatment(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most frequent hits per plot code."""
+    return summaries.top_hits_per_treatment(workspace(spark, folder).cover_points, 5)
+
+
+def sheet_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data row of each processed sheet, by the first check it fails."""
+    ws = workspace(spark, folder)
+    return summaries.quality_classes(ws.cover_valid_rows, ws.density_rows, ws.design)
+
+
+def species_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Species labels that differ only in letter case."""
+    return summaries.species_name_variants(workspace(spark, folder).density_row_totals)
+
+
+def _entered(ws: Workspace) -> DataFrame:
+    """Distinct rows with a known entry time."""
+    return rows.dedup_rows(ws.tables.sheet_rows.filter(F.col("entered_at").isNotNull())
+                           .select("sheet_id", "row_no", "entered_at"))
+
+
+def late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows keyed in after their file was uploaded."""
+    ws = workspace(spark, folder)
+    per_sheet = ws.tables.sheets.select("sheet_id", "file_id").join(
+        ws.tables.uploads.select("file_id", "uploaded_at"), "file_id")
+    return summaries.late_rows(ws.join_sheets(_entered(ws), per_sheet))
+
+
+def upload_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploads, bytes and failures per UTC day and mode."""
+    ws = workspace(spark, folder)
+    return summaries.upload_volume_daily(ws.tables.uploads, ws.tables.batches, ws.batch_status)
+
+
+def batch_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Files processed, failed and warned, and rows used, per batch."""
+    ws = workspace(spark, folder)
+    used = (ws.cover_points.groupBy("sheet_id").agg(F.count(F.lit(1)).alias("n"))
+            .unionByName(ws.density_row_totals.groupBy("sheet_id").agg(F.count(F.lit(1)).alias("n")))
+            .join(ws.chosen.select("sheet_id", "batch_id"), "sheet_id"))
+    return quality.batch_summary(ws.tables.batches, ws.batch_status, used)
+
+
+def label_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """Sorted distinct report labels of each processed sheet."""
+    ws = workspace(spark, folder)
+    return summaries.label_domains(ws.cover_points, ws.density_row_totals)
+
+
+def count_cell_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Density count cells that are not plain whole numbers, with the value read."""
+    from fieldtally.operators import density
+    ws = workspace(spark, folder)
+    used = ws.density_used.select("sheet_id", "row_no", F.explode(F.arrays_zip(
+        F.col("count_pos").alias("pos"), F.col("count_cells").alias("raw"))).alias("c"))
+    return density.count_cell_audit(used.select("sheet_id", "row_no", "c.pos", "c.raw"))
+
+
+def entry_sessions(spark: SparkSession, folder: str, gap_seconds: int = 1800) -> DataFrame:
+    """Data-entry sessions per sheet, split at gaps over 30 minutes."""
+    return summaries.entry_sessions(_entered(workspace(spark, folder)), gap_seconds)
+
+
+def approx_distinct_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct hit codes per year stamp and plot code."""
+    ws = workspace(spark, folder)
+    return summaries.approx_distinct_codes(ws.cover_points, ws.cover_year)
+
+
+def approx_row_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of row totals per species."""
+    return summaries.approx_row_total_quantiles(workspace(spark, folder).density_row_totals)
+
+
+def heavy_hitter_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Hit codes making up at least one percent of all cover points."""
+    return summaries.heavy_hitter_codes(workspace(spark, folder).cover_points, 0.01)
+
+
+def audit_sample(spark: SparkSession, folder: str, rate: float = 0.01, seed: int = 20240601) -> DataFrame:
+    """A reproducible one-percent sample of cover points."""
+    return summaries.audit_sample(workspace(spark, folder).cover_points, rate, seed)
+
+
+def dedup_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw sheet rows with each delivered row kept once."""
+    return rows.dedup_rows(read_upload_tables(spark, folder).sheet_rows)
+
+
+# ---- copies and variants -----------------------------------------------------------------
+
+def _chosen_content(ws: Workspace):
+    h = ws.tables.sheet_headers.dropDuplicates(["sheet_id", "pos"]).join(ws.chosen.select("sheet_id"), "sheet_id", "left_semi")
+    r = ws.join_sheets(ws.tables.sheet_rows.select("sheet_id", "row_no", "cells"), ws.chosen.select("sheet_id"), "left_semi")
+    return h, rows.dedup_rows(r)
+
+
+def _duplicate_groups(ws: Workspace) -> DataFrame:
+    h, r = _chosen_content(ws)
+    return similarity.duplicate_uploads(ws.chosen, similarity.content_fingerprints(h, r))
+
+
+def duplicate_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploaded files whose chosen sheets hold exactly the same headers and rows."""
+    return _duplicate_groups(workspace(spark, folder))
+
+
+def near_duplicate_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of chosen sheets with largely the same rows."""
+    ws = workspace(spark, folder)
+    _, r = _chosen_content(ws)
+    return similarity.near_duplicate_sheets(spark, r)
+
+
+def species_variant_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Density species labels grouped by probable spelling variants."""
+    return similarity.species_variant_clusters(spark, workspace(spark, folder).density_row_totals)
+
+
+def sheet_lineage_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploads grouped as versions of one field sheet."""
+    ws = workspace(spark, folder)
+    files = ws.chosen.select("file_id").join(
+        ws.tables.uploads.select("file_id", "file_name", "uploaded_at"), "file_id")
+    return similarity.sheet_lineage_groups(spark, files, _duplicate_groups(ws))

@@ -1,0 +1,6 @@
+"""DuckDB SQL stating what some jobs return, used to test them.
+
+Each statement reads the upload tables as views named after them.
+"""
+
+ORACLE_SQL: dict[str, str] = {}

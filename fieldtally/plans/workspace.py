@@ -117,7 +117,7 @@ class Workspace:
         extracted = j.select(
             "sheet_id", "row_no", "mode", "empty_hit_label", "bound_layers",
             *[cell_at(cells, F.col(f"pos_{r}")).alias(f"{r}_cell") for r in _ROLE_CELLS],
-            density.count_cells(cells, F.col("count_pos")).alias("count_cells"),
+            "count_pos", density.count_cells(cells, F.col("count_pos")).alias("count_cells"),
             rows.filled_count(cells).alias("n_filled"))
         return rows.dedup_rows(extracted)
 
@@ -182,9 +182,14 @@ class Workspace:
     def density_rows(self) -> DataFrame:
         return density.clean_density_rows(self.bound.filter(F.col("mode") == DENSITY_MODE))
 
+    @cached_property
+    def density_used(self) -> DataFrame:
+        """Usable density rows with their count cells and positions kept alongside."""
+        return density.density_used(self.density_rows, self.design)
+
     @cached_property
     def density_row_totals(self) -> DataFrame:
-        return density.density_row_totals(self.density_rows, self.design)
+        return self.density_used.select("sheet_id", "row_no", "block", "plot", "species", "row_total")
 
     @cached_property
     def density_date(self) -> DataFrame:
