@@ -404,3 +404,39 @@ def sheet_lineage_groups(spark: SparkSession, folder: str) -> DataFrame:
     files = ws.chosen.select("file_id").join(
         ws.tables.uploads.select("file_id", "file_name", "uploaded_at"), "file_id")
     return similarity.sheet_lineage_groups(spark, files, _duplicate_groups(ws))
+
+
+# ---- wide layouts, workbooks and the report store -----------------------------------------
+
+def cover_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Cover reports laid out wide (proportions), with each row's position in its sheet."""
+    from fieldtally.operators import reshape
+    ws = workspace(spark, folder)
+    return reshape.cover_wide(spark, ws.cover_report, ws.cover_order, "proportion")
+
+
+def density_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Density reports laid out wide, with each row's position in its sheet."""
+    from fieldtally.operators import reshape
+    ws = workspace(spark, folder)
+    return reshape.density_wide(spark, ws.density_report, ws.density_order, ws.density_date)
+
+
+def export_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each cover sheet's workbook under the shared folder and list the tabs written."""
+    from fieldtally.plans import exports
+    from fieldtally.session import run_dir
+    return exports.export_cover(workspace(spark, folder), run_dir(spark, "workbooks"))
+
+
+def export_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each density sheet's workbook under the shared folder and list the tabs written."""
+    from fieldtally.plans import exports
+    from fieldtally.session import run_dir
+    return exports.export_density(workspace(spark, folder), run_dir(spark, "workbooks"))
+
+
+def report_store_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The report store: per output name, the report of its newest successful upload."""
+    from fieldtally.plans import exports
+    return exports.latest_reports(exports.store_rows(workspace(spark, folder))).drop("uploaded_at")

@@ -40,3 +40,10 @@ def checkpointed(df, spark: SparkSession):
     """Cut a long lineage with a reliable checkpoint in the shared folder."""
     shared_dir(spark)
     return df.checkpoint(eager=True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
