@@ -440,3 +440,49 @@ def report_store_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The report store: per output name, the report of its newest successful upload."""
     from fieldtally.plans import exports
     return exports.latest_reports(exports.store_rows(workspace(spark, folder))).drop("uploaded_at")
+
+
+# ---- streams ------------------------------------------------------------------------------
+
+_ROWS_FILE = "sheet_rows.parquet"
+
+
+def stream_dedup_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheet rows read as a stream, each delivered row appended once."""
+    from fieldtally.session import run_dir
+    from fieldtally.streaming import live
+    return live.stream_dedup_rows(spark, folder, run_dir(spark, "stream-dedup"), _ROWS_FILE)
+
+
+def entry_rate_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows keyed in per sheet per clock hour, from the row stream."""
+    from fieldtally.session import run_dir
+    from fieldtally.streaming import live
+    return live.entry_rate_hourly(spark, folder, run_dir(spark, "entry-rate"), _ROWS_FILE)
+
+
+def _live(spark: SparkSession, folder: str, name: str, compute, key: str = "sheet_id") -> DataFrame:
+    from fieldtally.session import run_dir
+    from fieldtally.streaming import live
+    return live.live_result(spark, read_upload_tables(spark, folder), folder, run_dir(spark, name),
+                            compute, key, _ROWS_FILE)
+
+
+def live_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hit counts kept current while cover rows arrive."""
+    return _live(spark, folder, "live-hit-counts", lambda ws: ws.hit_counts)
+
+
+def live_species_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Species totals kept current while density rows arrive."""
+    return _live(spark, folder, "live-species-totals", lambda ws: ws.species_totals)
+
+
+def live_point_count_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Point-count warnings raised and withdrawn as cover points arrive."""
+    return _live(spark, folder, "live-point-alerts", lambda ws: ws.point_count_audit)
+
+
+def batch_reports_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-file batch outcome kept current while uploads and rows arrive."""
+    return _live(spark, folder, "batch-reports-live", lambda ws: ws.batch_status, "file_id")
