@@ -486,3 +486,24 @@ def live_point_count_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def batch_reports_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Per-file batch outcome kept current while uploads and rows arrive."""
     return _live(spark, folder, "batch-reports-live", lambda ws: ws.batch_status, "file_id")
+
+
+# ---- learned helpers ----------------------------------------------------------------------
+
+def sheet_mode_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted mode of every chosen sheet, learned from headers of past uploads."""
+    from fieldtally.operators import classify
+    ws = workspace(spark, folder)
+    r = ws.join_sheets(ws.tables.sheet_rows.select("sheet_id", "row_no", "cells"), ws.chosen.select("sheet_id"), "left_semi")
+    return classify.sheet_mode_classifier(ws.normalized, ws.chosen, ws.plan, rows.dedup_rows(r))
+
+
+def header_role_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted role of every kept column of chosen sheets, learned from its header and cells."""
+    from fieldtally.operators import classify
+    ws = workspace(spark, folder)
+    kept = (ws.normalized.join(ws.chosen.select("sheet_id"), "sheet_id", "left_semi")
+            .join(ws.column_fill.filter("kept").select("sheet_id", "pos"), ["sheet_id", "pos"], "left_semi")
+            .select("sheet_id", "pos", F.coalesce("normalized", F.lit("")).alias("normalized")))
+    r = ws.join_sheets(ws.tables.sheet_rows.select("sheet_id", "row_no", "cells"), ws.chosen.select("sheet_id"), "left_semi")
+    return classify.header_role_classifier(kept, rows.dedup_rows(r), ws.roles, ws.count_columns)
