@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +29,34 @@ class Workspace:
     """Shared plans of one processing run over :class:`UploadTables`."""
 
     def __init__(self, tables: UploadTables, design: Design = DEFAULT_DESIGN,
-                 broadcast_max_rows: int = BROADCAST_MAX_ROWS, rows_per_task: int = ROWS_PER_TASK):
+                 broadcast_max_rows: int = BROADCAST_MAX_ROWS, rows_per_task: int = ROWS_PER_TASK,
+                 reuse: bool = True):
         self.tables = tables
         self.design = design
         self.broadcast_max_rows = broadcast_max_rows
         self.rows_per_task = rows_per_task
+        self.reuse = reuse
+        self._persisted: list[DataFrame] = []
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        """Keep an intermediate that several outputs read, so it is computed once.
+
+        Different outputs prune different columns, which defeats Spark's
+        exchange reuse; persisting (memory, spilling to disk) makes every
+        branch read one materialization. Lost blocks are recomputed from
+        lineage, so an executor loss costs time, not results.
+        """
+        if not self.reuse:
+            return df
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(df)
+        return df
+
+    def close(self) -> None:
+        """Release the persisted intermediates."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
 
     # ---- joins of row-level data to per-sheet tables --------------------------------
     @cached_property
@@ -87,7 +111,7 @@ class Workspace:
 
     @cached_property
     def plan(self) -> DataFrame:
-        return binding.sheet_plan(self.routing, self.bindings)
+        return self._shared(binding.sheet_plan(self.routing, self.bindings))
 
     @cached_property
     def plan_ok(self) -> DataFrame:
@@ -119,7 +143,7 @@ class Workspace:
             *[cell_at(cells, F.col(f"pos_{r}")).alias(f"{r}_cell") for r in _ROLE_CELLS],
             "count_pos", density.count_cells(cells, F.col("count_pos")).alias("count_cells"),
             rows.filled_count(cells).alias("n_filled"))
-        return rows.dedup_rows(extracted)
+        return self._shared(rows.dedup_rows(extracted))
 
     # ---- cover -----------------------------------------------------------------------
     @cached_property
@@ -128,7 +152,7 @@ class Workspace:
 
     @cached_property
     def fractional(self) -> DataFrame:
-        return cover.fractional_block_check(self.cover_rows)
+        return self._shared(cover.fractional_block_check(self.cover_rows))
 
     @cached_property
     def cover_valid_rows(self) -> DataFrame:
@@ -144,11 +168,11 @@ class Workspace:
 
     @cached_property
     def cover_year(self) -> DataFrame:
-        return cover.cover_year(self.cover_kept)
+        return self._shared(cover.cover_year(self.cover_kept))
 
     @cached_property
     def hit_counts(self) -> DataFrame:
-        return cover.hit_counts(self.cover_points)
+        return self._shared(cover.hit_counts(self.cover_points))
 
     @cached_property
     def point_counts(self) -> DataFrame:
@@ -185,7 +209,7 @@ class Workspace:
     @cached_property
     def density_used(self) -> DataFrame:
         """Usable density rows with their count cells and positions kept alongside."""
-        return density.density_used(self.density_rows, self.design)
+        return self._shared(density.density_used(self.density_rows, self.design))
 
     @cached_property
     def density_row_totals(self) -> DataFrame:
