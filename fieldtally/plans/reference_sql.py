@@ -1,6 +1,84 @@
 """DuckDB SQL stating what some jobs return, used to test them.
 
-Each statement reads the upload tables as views named after them.
+Each statement reads the upload tables as views named after them. The
+missing-cell texts are the same list as ``functions.cells.MISSING_TOKENS``.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from fieldtally.functions.cells import MISSING_TOKENS
+
+_MISSING = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+
+FILE_ROUTING_SQL = """
+WITH ranked AS (
+  SELECT file_id, sheet_id,
+         row_number() OVER (PARTITION BY file_id
+                            ORDER BY CASE WHEN selected THEN 0 ELSE 1 END, sheet_index, sheet_id) AS rn
+  FROM sheets),
+chosen AS (SELECT file_id, sheet_id FROM ranked WHERE rn = 1),
+up AS (
+  SELECT file_id, batch_id,
+         CASE WHEN strpos(file_name, '.') > 0
+              THEN lower(regexp_extract(file_name, '\\.([^.]*)$', 1)) ELSE '' END AS ext
+  FROM uploads)
+SELECT up.file_id, up.batch_id, up.ext,
+       CASE WHEN up.ext NOT IN ('csv', 'xlsx', 'xls') THEN 'unsupported'
+            WHEN chosen.sheet_id IS NULL THEN 'unreadable' ELSE 'ok' END AS status,
+       CASE WHEN up.ext IN ('csv', 'xlsx', 'xls') THEN chosen.sheet_id END AS sheet_id,
+       b.mode,
+       CASE WHEN b.mode = 'Cover Data' THEN coalesce(b.empty_hit_label, 'NO_HIT') END AS empty_hit_label
+FROM up LEFT JOIN chosen USING (file_id) LEFT JOIN batches b USING (batch_id)
+"""
+
+SHEET_CATALOG_SQL = """
+SELECT s.file_id, s.sheet_index, s.sheet_name,
+       count(*) OVER (PARTITION BY s.file_id) AS n_sheets,
+       s.sheet_index = min(s.sheet_index) OVER (PARTITION BY s.file_id) AS is_default
+FROM sheets s JOIN uploads u USING (file_id)
+WHERE strpos(u.file_name, '.') > 0
+  AND lower(regexp_extract(u.file_name, '\\.([^.]*)$', 1)) IN ('xlsx', 'xls')
+"""
+
+REDELIVERED_ROWS_SQL = """
+SELECT sheet_id, row_no, count(*) AS n_deliveries
+FROM sheet_rows GROUP BY sheet_id, row_no HAVING count(*) > 1
+"""
+
+DROP_EMPTY_ROWS_SQL = f"""
+WITH r AS (SELECT sheet_id, row_no, any_value(cells) AS cells FROM sheet_rows GROUP BY sheet_id, row_no)
+SELECT sheet_id, row_no, n_filled FROM (
+  SELECT sheet_id, row_no,
+         CAST(len(list_filter(cells, lambda c: c IS NOT NULL AND c NOT IN ({_MISSING}))) AS INTEGER) AS n_filled
+  FROM r)
+WHERE n_filled > 0
+"""
+
+DROP_EMPTY_COLUMNS_SQL = f"""
+WITH r AS (SELECT sheet_id, row_no, any_value(cells) AS cells FROM sheet_rows GROUP BY sheet_id, row_no),
+h AS (SELECT DISTINCT sheet_id, pos FROM sheet_headers),
+f AS (
+  SELECT h.sheet_id, h.pos, count(*) AS n
+  FROM r JOIN h ON r.sheet_id = h.sheet_id
+  WHERE r.cells[h.pos + 1] IS NOT NULL AND r.cells[h.pos + 1] NOT IN ({_MISSING})
+  GROUP BY h.sheet_id, h.pos)
+SELECT h.sheet_id, h.pos, CAST(coalesce(f.n, 0) AS BIGINT) AS n_filled, coalesce(f.n, 0) > 0 AS kept
+FROM h LEFT JOIN f USING (sheet_id, pos)
+"""
+
+LATE_ROWS_SQL = """
+WITH r AS (
+  SELECT sheet_id, row_no, any_value(entered_at) AS entered_at
+  FROM sheet_rows WHERE entered_at IS NOT NULL GROUP BY sheet_id, row_no)
+SELECT r.sheet_id, r.row_no, s.file_id, u.uploaded_at, r.entered_at,
+       CAST(floor((epoch_us(r.entered_at) - epoch_us(u.uploaded_at)) / 1000000.0) AS BIGINT) AS late_seconds
+FROM r JOIN sheets s USING (sheet_id) JOIN uploads u USING (file_id)
+WHERE r.entered_at > u.uploaded_at
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "file_routing": FILE_ROUTING_SQL,
+    "sheet_catalog": SHEET_CATALOG_SQL,
+    "redelivered_rows": REDELIVERED_ROWS_SQL,
+    "drop_empty_rows": DROP_EMPTY_ROWS_SQL,
+    "drop_empty_columns": DROP_EMPTY_COLUMNS_SQL,
+    "late_rows": LATE_ROWS_SQL,
+}
