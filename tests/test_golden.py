@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import make_tables
+from sheet_builder import make_tables
 from fieldtally.plans.workspace import Workspace
 
 COVER_HEADERS = [" year ", "Block #", "plot", "Transect", "Basal", "1st  Foliar", "2nd Foliar", "3rd Foliar", "Notes"]
