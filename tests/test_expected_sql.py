@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from fieldtally.plans import queries
-from fieldtally.plans.reference_sql import ORACLE_SQL
+from fieldtally.plans.expected_sql import ORACLE_SQL
 
 TABLES = ["batches", "uploads", "sheets", "sheet_headers", "sheet_rows"]
 
@@ -36,7 +36,7 @@ def con(folder):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, con, folder, name):
+def test_matches_expected_sql(spark, con, folder, name):
     df = getattr(queries, name)(spark, folder)
     got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
     res = con.execute(ORACLE_SQL[name])
