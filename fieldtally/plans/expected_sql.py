@@ -82,3 +82,187 @@ ORACLE_SQL: dict[str, str] = {
     "drop_empty_columns": DROP_EMPTY_COLUMNS_SQL,
     "late_rows": LATE_ROWS_SQL,
 }
+
+
+# ---- the binding chain and the cleaned cover and density rows ------------------------------
+# Unicode whitespace as Python's str.isspace() defines it, for TRIM and for RE2 classes.
+_WS_CHARS = "".join(chr(cp) for cp in range(0x110000) if chr(cp).isspace())
+_WS_TRIM = _WS_CHARS.replace("'", "''")
+_WS_CLASS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in _WS_CHARS) + "]"
+# Every non-ASCII Unicode decimal digit with its ASCII value.
+_ND_FROM = "".join(chr(cp) for cp in range(0x80, 0x110000) if __import__("unicodedata").category(chr(cp)) == "Nd")
+_ND_TO = "".join(str(__import__("unicodedata").digit(ch)) for ch in _ND_FROM)
+_PLAIN = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_FLOAT = r"[+-]?([0-9](_?[0-9])*(\.([0-9](_?[0-9])*)?)?|\.[0-9](_?[0-9])*)([eE][+-]?[0-9](_?[0-9])*)?"
+
+
+def _present(c: str) -> str:
+    return f"(CASE WHEN {c} IS NULL OR {c} IN ({_MISSING}) THEN NULL ELSE {c} END)"
+
+
+def _stripped(c: str) -> str:
+    return f"trim({_present(c)}, '{_WS_TRIM}')"
+
+
+def _code(c: str) -> str:
+    u = f"upper({_stripped(c)})"
+    return f"(CASE WHEN {u} IN ('', 'NAN') THEN NULL ELSE {u} END)"
+
+
+def _count_value(c: str) -> str:
+    s = f"translate(trim(replace(replace({_present(c)}, '*', ''), ',', ''), '{_WS_TRIM}'), '{_ND_FROM}', '{_ND_TO}')"
+    v = (f"(CASE WHEN regexp_full_match({s}, '{_FLOAT}') THEN TRY_CAST(replace({s}, '_', '') AS DOUBLE) "
+         f"WHEN regexp_full_match(lower({s}), '[+-]?(inf|infinity|nan)') THEN TRY_CAST({s} AS DOUBLE) END)")
+    return f"(CASE WHEN {v} IS NULL OR isnan({v}) THEN 0.0 ELSE {v} END)"
+
+
+_CHAIN = f"""
+WITH
+routing AS ({FILE_ROUTING_SQL}),
+ok AS (SELECT sheet_id, file_id, batch_id, mode, empty_hit_label FROM routing WHERE status = 'ok'),
+fill AS ({DROP_EMPTY_COLUMNS_SQL}),
+hdr AS (SELECT sheet_id, pos, any_value(header) AS header FROM sheet_headers GROUP BY sheet_id, pos),
+cand AS (
+  SELECT h.sheet_id, h.pos,
+         regexp_replace(upper(trim(replace(h.header, chr(65279), ''), '{_WS_TRIM}')), '{_WS_CLASS}+', ' ', 'g') AS name
+  FROM hdr h JOIN ok USING (sheet_id) JOIN fill f USING (sheet_id, pos)
+  WHERE f.kept AND h.header IS NOT NULL),
+role_pos AS (
+  SELECT sheet_id,
+         min(pos) FILTER (WHERE contains(name, 'BLOCK')) AS block,
+         min(pos) FILTER (WHERE contains(name, 'PLOT')) AS plot,
+         min(pos) FILTER (WHERE contains(name, 'BASAL')) AS basal,
+         min(pos) FILTER (WHERE contains(name, '1ST') AND contains(name, 'FOLIAR')) AS foliar_1,
+         min(pos) FILTER (WHERE contains(name, '2ND') AND contains(name, 'FOLIAR')) AS foliar_2,
+         min(pos) FILTER (WHERE contains(name, '3RD') AND contains(name, 'FOLIAR')) AS foliar_3,
+         coalesce(min(pos) FILTER (WHERE contains(name, 'SPECIES')),
+                  min(pos) FILTER (WHERE contains(name, 'PLANT'))) AS species,
+         min(pos) FILTER (WHERE contains(name, 'TRANSECT')) AS transect,
+         min(pos) FILTER (WHERE contains(name, 'YEAR')) AS year,
+         min(pos) FILTER (WHERE contains(name, 'DATE')) AS date
+  FROM cand GROUP BY sheet_id),
+counts AS (
+  SELECT sheet_id, pos, name AS header, CAST(name AS INTEGER) AS n,
+         CAST(row_number() OVER (PARTITION BY sheet_id ORDER BY CAST(name AS INTEGER), pos) AS INTEGER) AS rank
+  FROM cand WHERE regexp_full_match(name, '[0-9]+') AND TRY_CAST(name AS INTEGER) BETWEEN 1 AND 12),
+count_list AS (SELECT sheet_id, list(pos ORDER BY rank) AS count_pos FROM counts GROUP BY sheet_id),
+checked AS (
+  SELECT ok.*, r.block, r.plot, r.basal, r.foliar_1, r.foliar_2, r.foliar_3, r.species, r.year, r.date,
+         coalesce(c.count_pos, []) AS count_pos,
+         CASE WHEN r.block IS NULL OR r.plot IS NULL THEN 'block_plot'
+              WHEN ok.mode = 'Cover Data' AND r.basal IS NULL THEN 'basal'
+              WHEN ok.mode = 'Density Data' AND r.species IS NULL THEN 'species'
+              WHEN ok.mode = 'Density Data' AND c.count_pos IS NULL THEN 'counts' END AS missing
+  FROM ok LEFT JOIN role_pos r USING (sheet_id) LEFT JOIN count_list c USING (sheet_id)),
+drows AS (SELECT sheet_id, row_no, any_value(cells) AS cells FROM sheet_rows GROUP BY sheet_id, row_no),
+cov AS (
+  SELECT d.sheet_id, d.row_no, k.empty_hit_label,
+         {_stripped('d.cells[k.block + 1]')} AS b, {_code('d.cells[k.plot + 1]')} AS plot,
+         {_code('d.cells[k.foliar_1 + 1]')} AS f1, {_code('d.cells[k.foliar_2 + 1]')} AS f2,
+         {_code('d.cells[k.foliar_3 + 1]')} AS f3, {_code('d.cells[k.basal + 1]')} AS ba,
+         d.cells[k.year + 1] AS year_cell, d.cells[k.date + 1] AS date_cell
+  FROM drows d JOIN checked k USING (sheet_id)
+  WHERE k.mode = 'Cover Data' AND k.missing IS NULL),
+cov_num AS (
+  SELECT *, CASE WHEN regexp_full_match(b, '{_PLAIN}') THEN TRY_CAST(b AS DOUBLE) END AS bv FROM cov),
+frac AS (
+  SELECT sheet_id, count(*) AS n_fractional, min(row_no) AS first_row_no FROM cov_num
+  WHERE bv IS NOT NULL AND NOT (isfinite(bv) AND bv = floor(bv)) GROUP BY sheet_id),
+points AS (
+  SELECT c.sheet_id, c.row_no,
+         CASE WHEN regexp_full_match(c.b, '[+-]?[0-9]+') THEN TRY_CAST(c.b AS BIGINT)
+              ELSE TRY_CAST(c.bv AS BIGINT) END AS block,
+         c.plot, coalesce(c.f1, c.f2, c.f3, c.ba, c.empty_hit_label) AS hit, c.year_cell, c.date_cell
+  FROM cov_num c
+  WHERE c.sheet_id NOT IN (SELECT sheet_id FROM frac)
+    AND c.bv IS NOT NULL AND isfinite(c.bv) AND c.bv = floor(c.bv)
+    AND c.plot IN ('BN', 'BS', 'UN', 'US')),
+den AS (
+  SELECT d.sheet_id, d.row_no, {_stripped('d.cells[k.block + 1]')} AS b, {_code('d.cells[k.plot + 1]')} AS plot,
+         {_stripped('d.cells[k.species + 1]')} AS sp, d.cells[k.date + 1] AS date_cell, d.cells[k.year + 1] AS year_cell,
+         list_sum([{_count_value('d.cells[p + 1]')} for p in k.count_pos]) AS row_total
+  FROM drows d JOIN checked k USING (sheet_id)
+  WHERE k.mode = 'Density Data' AND k.missing IS NULL),
+den_clean AS (
+  SELECT sheet_id, row_no, plot, row_total, date_cell, year_cell,
+         CASE WHEN b IS NULL OR b = '' OR lower(b) = 'nan' THEN NULL
+              WHEN regexp_full_match(b, '[+-]?[0-9]+') THEN CAST(TRY_CAST(b AS DECIMAL(38, 0)) AS VARCHAR)
+              WHEN regexp_full_match(b, '{_PLAIN}') AND isfinite(TRY_CAST(b AS DOUBLE))
+                   AND TRY_CAST(b AS DOUBLE) = floor(TRY_CAST(b AS DOUBLE))
+                   THEN CAST(CAST(TRY_CAST(b AS DOUBLE) AS DECIMAL(38, 0)) AS VARCHAR)
+              ELSE upper(b) END AS block,
+         CASE WHEN sp IN ('', 'nan', 'NAN') THEN NULL ELSE sp END AS species
+  FROM den),
+tallies AS (
+  SELECT sheet_id, row_no, block, plot, species, row_total FROM den_clean
+  WHERE block IS NOT NULL AND plot IN ('BN', 'BS', 'UN', 'US') AND species IS NOT NULL)
+"""
+
+RESOLVE_ROLES_SQL = _CHAIN + """
+SELECT u.sheet_id, u.role, u.pos, c.name AS header FROM (
+  UNPIVOT role_pos ON block, plot, basal, foliar_1, foliar_2, foliar_3, species, transect, year, date
+  INTO NAME role VALUE pos) u JOIN cand c USING (sheet_id, pos)
+"""
+
+COUNT_COLUMNS_SQL = _CHAIN + "SELECT sheet_id, pos, header, n, rank FROM counts"
+
+REQUIRED_ROLES_SQL = _CHAIN + """
+SELECT k.sheet_id, k.mode, k.missing,
+       coalesce((SELECT string_agg(c.name, ', ' ORDER BY c.pos) FROM cand c WHERE c.sheet_id = k.sheet_id), '') AS headers
+FROM checked k WHERE k.missing IS NOT NULL
+"""
+
+FRACTIONAL_BLOCK_CHECK_SQL = _CHAIN + "SELECT sheet_id, n_fractional, first_row_no FROM frac"
+
+COVER_POINTS_SQL = _CHAIN + "SELECT sheet_id, row_no, block, plot, hit FROM points"
+
+HIT_COUNTS_SQL = _CHAIN + "SELECT sheet_id, block, plot, hit, count(*) AS n FROM points GROUP BY ALL"
+
+COVER_YEAR_SQL = _CHAIN + f"""
+, y AS (
+  SELECT sheet_id, row_no, {_stripped('year_cell')} AS ys, {_stripped('date_cell')} AS ds FROM points)
+SELECT sheet_id, coalesce(
+  arg_min(CAST(CAST(trunc(TRY_CAST(ys AS DOUBLE)) AS DECIMAL(38, 0)) AS VARCHAR), row_no)
+    FILTER (WHERE regexp_full_match(ys, '{_PLAIN}') AND isfinite(TRY_CAST(ys AS DOUBLE))),
+  arg_min(ys, row_no) FILTER (WHERE ys IS NOT NULL),
+  arg_min(ds, row_no) FILTER (WHERE ds IS NOT NULL), '') AS year
+FROM y GROUP BY sheet_id
+"""
+
+DENSITY_ROW_TOTALS_SQL = _CHAIN + "SELECT sheet_id, row_no, block, plot, species, row_total FROM tallies"
+
+SPECIES_TOTALS_SQL = _CHAIN + """
+SELECT sheet_id, block, plot, species, sum(row_total) AS total_count FROM tallies GROUP BY ALL
+"""
+
+DENSITY_DATE_SQL = _CHAIN + f"""
+, s AS (
+  SELECT sheet_id, row_no, {_stripped('date_cell')} AS ds, {_stripped('year_cell')} AS ys FROM den),
+firsts AS (
+  SELECT sheet_id, coalesce(
+    arg_min(ds, row_no) FILTER (WHERE ds IS NOT NULL AND ds <> '' AND lower(ds) <> 'nan'),
+    arg_min(ys, row_no) FILTER (WHERE ys IS NOT NULL AND ys <> '' AND lower(ys) <> 'nan')) AS d
+  FROM s GROUP BY sheet_id),
+sheets_d AS (SELECT sheet_id FROM checked WHERE mode = 'Density Data' AND missing IS NULL)
+SELECT sheet_id,
+       CASE WHEN d IS NULL THEN ''
+            WHEN regexp_full_match(d, '[+-]?[0-9]+') THEN CAST(TRY_CAST(d AS DECIMAL(38, 0)) AS VARCHAR)
+            WHEN regexp_full_match(d, '{_PLAIN}') AND isfinite(TRY_CAST(d AS DOUBLE))
+                 AND TRY_CAST(d AS DOUBLE) = floor(TRY_CAST(d AS DOUBLE))
+                 THEN CAST(CAST(TRY_CAST(d AS DOUBLE) AS DECIMAL(38, 0)) AS VARCHAR)
+            ELSE d END AS date
+FROM sheets_d LEFT JOIN firsts USING (sheet_id)
+"""
+
+ORACLE_SQL.update({
+    "resolve_roles": RESOLVE_ROLES_SQL,
+    "count_columns": COUNT_COLUMNS_SQL,
+    "required_roles": REQUIRED_ROLES_SQL,
+    "fractional_block_check": FRACTIONAL_BLOCK_CHECK_SQL,
+    "cover_points": COVER_POINTS_SQL,
+    "hit_counts": HIT_COUNTS_SQL,
+    "cover_year": COVER_YEAR_SQL,
+    "density_row_totals": DENSITY_ROW_TOTALS_SQL,
+    "species_totals": SPECIES_TOTALS_SQL,
+    "density_date": DENSITY_DATE_SQL,
+})
