@@ -218,41 +218,42 @@ COVER_POINTS_SQL = _CHAIN + "SELECT sheet_id, row_no, block, plot, hit FROM poin
 
 HIT_COUNTS_SQL = _CHAIN + "SELECT sheet_id, block, plot, hit, count(*) AS n FROM points GROUP BY ALL"
 
-COVER_YEAR_SQL = _CHAIN + f"""
-, y AS (
-  SELECT sheet_id, row_no, {_stripped('year_cell')} AS ys, {_stripped('date_cell')} AS ds FROM points)
-SELECT sheet_id, coalesce(
-  arg_min(CAST(CAST(trunc(TRY_CAST(ys AS DOUBLE)) AS DECIMAL(38, 0)) AS VARCHAR), row_no)
-    FILTER (WHERE regexp_full_match(ys, '{_PLAIN}') AND isfinite(TRY_CAST(ys AS DOUBLE))),
-  arg_min(ys, row_no) FILTER (WHERE ys IS NOT NULL),
-  arg_min(ds, row_no) FILTER (WHERE ds IS NOT NULL), '') AS year
-FROM y GROUP BY sheet_id
+_STAMPS = f"""
+, ytexts AS (SELECT sheet_id, row_no, {_stripped('year_cell')} AS ys, {_stripped('date_cell')} AS ds FROM points),
+cyear AS (
+  SELECT sheet_id, coalesce(
+    arg_min(CAST(CAST(trunc(TRY_CAST(ys AS DOUBLE)) AS DECIMAL(38, 0)) AS VARCHAR), row_no)
+      FILTER (WHERE regexp_full_match(ys, '{_PLAIN}') AND isfinite(TRY_CAST(ys AS DOUBLE))),
+    arg_min(ys, row_no) FILTER (WHERE ys IS NOT NULL),
+    arg_min(ds, row_no) FILTER (WHERE ds IS NOT NULL), '') AS year
+  FROM ytexts GROUP BY sheet_id),
+dtexts AS (SELECT sheet_id, row_no, {_stripped('date_cell')} AS ds, {_stripped('year_cell')} AS ys FROM den),
+dfirst AS (
+  SELECT sheet_id, coalesce(
+    arg_min(ds, row_no) FILTER (WHERE ds IS NOT NULL AND ds <> '' AND lower(ds) <> 'nan'),
+    arg_min(ys, row_no) FILTER (WHERE ys IS NOT NULL AND ys <> '' AND lower(ys) <> 'nan')) AS d
+  FROM dtexts GROUP BY sheet_id),
+ddate AS (
+  SELECT k.sheet_id,
+         CASE WHEN d IS NULL THEN ''
+              WHEN regexp_full_match(d, '[+-]?[0-9]+') THEN CAST(TRY_CAST(d AS DECIMAL(38, 0)) AS VARCHAR)
+              WHEN regexp_full_match(d, '{_PLAIN}') AND isfinite(TRY_CAST(d AS DOUBLE))
+                   AND TRY_CAST(d AS DOUBLE) = floor(TRY_CAST(d AS DOUBLE))
+                   THEN CAST(CAST(TRY_CAST(d AS DOUBLE) AS DECIMAL(38, 0)) AS VARCHAR)
+              ELSE d END AS date
+  FROM checked k LEFT JOIN dfirst USING (sheet_id)
+  WHERE k.mode = 'Density Data' AND k.missing IS NULL)
 """
 
+COVER_YEAR_SQL = _CHAIN + _STAMPS + "SELECT sheet_id, year FROM cyear"
+
 DENSITY_ROW_TOTALS_SQL = _CHAIN + "SELECT sheet_id, row_no, block, plot, species, row_total FROM tallies"
 
 SPECIES_TOTALS_SQL = _CHAIN + """
 SELECT sheet_id, block, plot, species, sum(row_total) AS total_count FROM tallies GROUP BY ALL
 """
 
-DENSITY_DATE_SQL = _CHAIN + f"""
-, s AS (
-  SELECT sheet_id, row_no, {_stripped('date_cell')} AS ds, {_stripped('year_cell')} AS ys FROM den),
-firsts AS (
-  SELECT sheet_id, coalesce(
-    arg_min(ds, row_no) FILTER (WHERE ds IS NOT NULL AND ds <> '' AND lower(ds) <> 'nan'),
-    arg_min(ys, row_no) FILTER (WHERE ys IS NOT NULL AND ys <> '' AND lower(ys) <> 'nan')) AS d
-  FROM s GROUP BY sheet_id),
-sheets_d AS (SELECT sheet_id FROM checked WHERE mode = 'Density Data' AND missing IS NULL)
-SELECT sheet_id,
-       CASE WHEN d IS NULL THEN ''
-            WHEN regexp_full_match(d, '[+-]?[0-9]+') THEN CAST(TRY_CAST(d AS DECIMAL(38, 0)) AS VARCHAR)
-            WHEN regexp_full_match(d, '{_PLAIN}') AND isfinite(TRY_CAST(d AS DOUBLE))
-                 AND TRY_CAST(d AS DOUBLE) = floor(TRY_CAST(d AS DOUBLE))
-                 THEN CAST(CAST(TRY_CAST(d AS DOUBLE) AS DECIMAL(38, 0)) AS VARCHAR)
-            ELSE d END AS date
-FROM sheets_d LEFT JOIN firsts USING (sheet_id)
-"""
+DENSITY_DATE_SQL = _CHAIN + _STAMPS + "SELECT sheet_id, date FROM ddate"
 
 ORACLE_SQL.update({
     "resolve_roles": RESOLVE_ROLES_SQL,
@@ -266,3 +267,131 @@ ORACLE_SQL.update({
     "species_totals": SPECIES_TOTALS_SQL,
     "density_date": DENSITY_DATE_SQL,
 })
+
+
+# ---- reports over the full grid, orders, warnings and issues -------------------------------
+_TREATMENT = """
+  CASE WHEN plot IN ('BN', 'BS') THEN 'Burned' ELSE 'Unburned' END AS fire,
+  CASE WHEN plot IN ('BN', 'UN') THEN 'Excluded' ELSE 'Present' END AS rodents"""
+
+_REPORTS = _CHAIN + _STAMPS + f"""
+, hc AS (SELECT sheet_id, block, plot, hit, count(*) AS n FROM points GROUP BY ALL),
+pc AS (SELECT sheet_id, block, plot, count(*) AS total_points FROM points GROUP BY ALL),
+plots AS (SELECT unnest(['BN', 'BS', 'UN', 'US']) AS plot, unnest([1, 2, 3, 4]) AS plot_rank),
+cgrid AS (SELECT DISTINCT p.sheet_id, p.block, pl.plot, pl.plot_rank FROM pc p CROSS JOIN plots pl),
+cover_rep AS (
+  SELECT g.sheet_id, y.year, g.block, g.plot, {_TREATMENT}, l.hit,
+         CAST(coalesce(h.n, 0) AS BIGINT) AS hits, CAST(coalesce(t.total_points, 0) AS BIGINT) AS total_hits,
+         CASE WHEN coalesce(t.total_points, 0) > 0 THEN coalesce(h.n, 0) / t.total_points ELSE 0.0 END AS proportion
+  FROM cgrid g JOIN (SELECT DISTINCT sheet_id, hit FROM hc) l USING (sheet_id)
+  LEFT JOIN hc h USING (sheet_id, block, plot, hit) LEFT JOIN pc t USING (sheet_id, block, plot)
+  LEFT JOIN cyear y USING (sheet_id)),
+dsheets AS (SELECT sheet_id, CAST(len(count_pos) AS BIGINT) AS n_count_columns
+            FROM checked WHERE mode = 'Density Data' AND missing IS NULL),
+st AS (SELECT sheet_id, block, plot, species, sum(row_total) AS total_count FROM tallies GROUP BY ALL),
+dblocks AS (
+  SELECT sheet_id, unnest(['1', '2', '3', '4', '5']) AS block FROM dsheets
+  UNION SELECT DISTINCT sheet_id, block FROM tallies),
+dgrid AS (SELECT b.sheet_id, b.block, pl.plot, pl.plot_rank FROM dblocks b CROSS JOIN plots pl)
+"""
+
+COVER_POINT_COUNTS_SQL = _REPORTS + "SELECT sheet_id, block, plot, total_points FROM pc"
+
+POINT_COUNT_AUDIT_SQL = _REPORTS + """
+SELECT sheet_id, block, plot, total_points, total_points - 36 AS diff FROM pc WHERE total_points <> 36
+"""
+
+COVER_REPORT_SQL = _REPORTS + """
+SELECT sheet_id, coalesce(year, '') AS year, block, plot, fire, rodents, hit, hits, total_hits, proportion,
+       proportion * 100 AS percent,
+       sum(proportion) OVER (PARTITION BY sheet_id, block, plot) AS row_sum
+FROM cover_rep
+"""
+
+COVER_ORDER_SQL = _REPORTS + """
+SELECT sheet_id, block, plot, row_number() OVER (PARTITION BY sheet_id ORDER BY block, plot_rank) AS position
+FROM cgrid
+"""
+
+MISSING_PLOTS_SQL = _REPORTS + """
+SELECT g.sheet_id, g.block, g.plot, (SELECT count(*) FROM pc p WHERE p.sheet_id = g.sheet_id AND p.block = g.block) AS n_plots_seen
+FROM cgrid g ANTI JOIN pc USING (sheet_id, block, plot)
+"""
+
+DENSITY_BLOCKS_SQL = _REPORTS + """
+SELECT sheet_id, block, block IN ('1', '2', '3', '4', '5') AS is_default FROM dblocks
+"""
+
+DENSITY_REPORT_SQL = _REPORTS + f"""
+SELECT g.sheet_id, d.date, g.block, g.plot, {_TREATMENT.replace("plot IN", "g.plot IN")}, s.species,
+       coalesce(t.total_count, 0.0) AS total_count
+FROM dgrid g JOIN (SELECT DISTINCT sheet_id, species FROM st) s USING (sheet_id)
+LEFT JOIN st t USING (sheet_id, block, plot, species)
+LEFT JOIN ddate d USING (sheet_id)
+"""
+
+DENSITY_ORDER_SQL = _REPORTS + """
+SELECT sheet_id, block, plot,
+       row_number() OVER (PARTITION BY sheet_id ORDER BY plot_rank,
+         CASE WHEN block IN ('1', '2', '3', '4', '5') THEN 0 WHEN regexp_full_match(block, '-?[0-9]+') THEN 1 ELSE 2 END,
+         CASE WHEN regexp_full_match(block, '-?[0-9]+') THEN TRY_CAST(block AS DECIMAL(38, 0)) END,
+         block) AS position
+FROM dgrid
+"""
+
+DENSITY_WARNINGS_SQL = _REPORTS + """
+SELECT sheet_id, code, n_count_columns FROM (
+  SELECT s.sheet_id, s.n_count_columns,
+         list_filter([CASE WHEN s.n_count_columns <> 12 THEN 'COUNT_COLUMNS' END,
+                      CASE WHEN NOT EXISTS (SELECT 1 FROM tallies t WHERE t.sheet_id = s.sheet_id)
+                           THEN 'NO_USABLE_ROWS' END], lambda x: x IS NOT NULL) AS codes
+  FROM dsheets s), UNNEST(CASE WHEN len(codes) = 0 THEN ['OK'] ELSE codes END) AS u(code)
+"""
+
+NARROW_INTEGERS_SQL = _REPORTS + """
+SELECT sheet_id, species, bool_and(isfinite(total_count) AND total_count = floor(total_count)) AS integral
+FROM st GROUP BY sheet_id, species
+"""
+
+TEXT_BLOCKS_SQL = _REPORTS + """
+SELECT sheet_id, block, count(*) AS n_rows FROM tallies WHERE NOT regexp_full_match(block, '-?[0-9]+') GROUP BY ALL
+"""
+
+LABEL_DOMAINS_SQL = _REPORTS + """
+SELECT sheet_id, label, kind, row_number() OVER (PARTITION BY sheet_id ORDER BY label) AS rank FROM (
+  SELECT DISTINCT sheet_id, hit AS label, 'hit' AS kind FROM points
+  UNION ALL SELECT DISTINCT sheet_id, species, 'species' FROM tallies)
+"""
+
+ISSUES_LOG_SQL = _REPORTS + """
+SELECT file_id, sheet_id, severity, code FROM (
+  SELECT file_id, CAST(NULL AS BIGINT) AS sheet_id, 'error' AS severity,
+         CASE WHEN status = 'unsupported' THEN 'UNSUPPORTED_FORMAT' ELSE 'UNREADABLE_FILE' END AS code
+  FROM routing WHERE status <> 'ok'
+  UNION ALL SELECT file_id, sheet_id, 'error', 'MISSING_ROLE' FROM checked WHERE missing IS NOT NULL
+  UNION ALL SELECT k.file_id, k.sheet_id, 'error', 'FRACTIONAL_BLOCK' FROM frac JOIN checked k USING (sheet_id)
+  UNION ALL SELECT DISTINCT k.file_id, k.sheet_id, 'warning', 'POINT_COUNT'
+            FROM pc JOIN checked k USING (sheet_id) WHERE pc.total_points <> 36
+  UNION ALL SELECT k.file_id, k.sheet_id, 'warning', 'COUNT_COLUMNS' FROM dsheets d JOIN checked k USING (sheet_id)
+            WHERE d.n_count_columns <> 12
+  UNION ALL SELECT k.file_id, k.sheet_id, 'warning', 'NO_USABLE_ROWS' FROM checked k
+            WHERE k.missing IS NULL AND k.mode IN ('Cover Data', 'Density Data')
+              AND k.sheet_id NOT IN (SELECT sheet_id FROM frac)
+              AND k.sheet_id NOT IN (SELECT sheet_id FROM points UNION ALL SELECT sheet_id FROM tallies))
+"""
+
+ORACLE_SQL.update({
+    "cover_point_counts": COVER_POINT_COUNTS_SQL,
+    "point_count_audit": POINT_COUNT_AUDIT_SQL,
+    "cover_report": COVER_REPORT_SQL,
+    "cover_order": COVER_ORDER_SQL,
+    "missing_plots": MISSING_PLOTS_SQL,
+    "density_blocks": DENSITY_BLOCKS_SQL,
+    "density_report": DENSITY_REPORT_SQL,
+    "density_order": DENSITY_ORDER_SQL,
+    "density_warnings": DENSITY_WARNINGS_SQL,
+    "narrow_integers": NARROW_INTEGERS_SQL,
+    "text_blocks": TEXT_BLOCKS_SQL,
+    "label_domains": LABEL_DOMAINS_SQL,
+    "issues_log": ISSUES_LOG_SQL,
+})
