@@ -395,3 +395,223 @@ ORACLE_SQL.update({
     "label_domains": LABEL_DOMAINS_SQL,
     "issues_log": ISSUES_LOG_SQL,
 })
+
+
+# ---- outputs, summaries and row checks ---------------------------------------------------
+_OUTPUTS = _REPORTS + """
+, errors AS (
+  SELECT file_id, min(code) AS error_code FROM (
+    SELECT file_id, CASE WHEN status = 'unsupported' THEN 'UNSUPPORTED_FORMAT' ELSE 'UNREADABLE_FILE' END AS code
+    FROM routing WHERE status <> 'ok'
+    UNION ALL SELECT file_id, 'MISSING_ROLE' FROM checked WHERE missing IS NOT NULL
+    UNION ALL SELECT k.file_id, 'FRACTIONAL_BLOCK' FROM frac JOIN checked k USING (sheet_id)) GROUP BY file_id),
+warnings AS (
+  SELECT file_id, count(*) AS n_warnings FROM (
+    SELECT DISTINCT k.file_id, 'POINT_COUNT' AS code FROM pc JOIN checked k USING (sheet_id) WHERE pc.total_points <> 36
+    UNION ALL SELECT k.file_id, 'COUNT_COLUMNS' FROM dsheets d JOIN checked k USING (sheet_id) WHERE d.n_count_columns <> 12
+    UNION ALL SELECT k.file_id, 'NO_USABLE_ROWS' FROM checked k
+      WHERE k.missing IS NULL AND k.mode IN ('Cover Data', 'Density Data')
+        AND k.sheet_id NOT IN (SELECT sheet_id FROM frac)
+        AND k.sheet_id NOT IN (SELECT sheet_id FROM points UNION ALL SELECT sheet_id FROM tallies))
+  GROUP BY file_id),
+manifest AS (
+  SELECT u.file_id, u.batch_id,
+         regexp_replace(u.file_name, '\\.[^.]*$', '')
+           || CASE WHEN b.mode = 'Cover Data' THEN '_cover_cleaned' ELSE '_density_cleaned' END AS stem_mode
+  FROM uploads u LEFT JOIN batches b USING (batch_id) WHERE u.file_id NOT IN (SELECT file_id FROM errors)),
+sizes AS (
+  SELECT sheet_id, 4 * count(DISTINCT block) * count(DISTINCT hit) AS report_rows FROM hc GROUP BY sheet_id
+  UNION ALL
+  SELECT b.sheet_id, 4 * b.nb * s.ns FROM (SELECT sheet_id, count(*) AS nb FROM dblocks GROUP BY sheet_id) b
+  JOIN (SELECT sheet_id, count(DISTINCT species) AS ns FROM st GROUP BY sheet_id) s USING (sheet_id)),
+status AS (
+  SELECT r.file_id, r.batch_id, r.mode, r.sheet_id,
+         CASE WHEN e.error_code IS NULL THEN 'ok' ELSE 'error' END AS status, e.error_code,
+         CAST(coalesce(w.n_warnings, 0) AS BIGINT) AS n_warnings,
+         CASE WHEN e.error_code IS NULL THEN m.stem_mode || '.xlsx' END AS output_name_base,
+         CASE WHEN e.error_code IS NULL THEN CAST(coalesce(z.report_rows, 0) AS BIGINT) END AS report_rows
+  FROM routing r LEFT JOIN errors e USING (file_id) LEFT JOIN warnings w USING (file_id)
+  LEFT JOIN manifest m USING (file_id) LEFT JOIN sizes z USING (sheet_id))
+"""
+
+OUTPUT_MANIFEST_SQL = _OUTPUTS + """
+SELECT file_id, batch_id, stem_mode || '.xlsx' AS output_name_base,
+       CASE WHEN k = 1 THEN stem_mode || '.xlsx' ELSE stem_mode || ' (' || k || ').xlsx' END AS output_name
+FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, stem_mode ORDER BY file_id) AS k FROM manifest)
+"""
+
+OUTPUT_NAME_CLASHES_SQL = _OUTPUTS + """
+SELECT batch_id, stem_mode || '.xlsx' AS output_name_base, count(*) AS n_files, min(file_id) AS first_file_id
+FROM manifest GROUP BY ALL HAVING count(*) > 1
+"""
+
+BATCH_REPORTS_SQL = _OUTPUTS + "SELECT * FROM status"
+
+BATCH_SUMMARY_SQL = _OUTPUTS + """
+, used AS (
+  SELECT k.batch_id, count(*) AS n FROM (SELECT sheet_id FROM points UNION ALL SELECT sheet_id FROM tallies) x
+  JOIN ok k USING (sheet_id) GROUP BY k.batch_id)
+SELECT b.batch_id, b.mode,
+       CAST(count(s.file_id) AS BIGINT) AS n_files,
+       CAST(count(s.file_id) FILTER (WHERE s.status = 'ok') AS BIGINT) AS n_ok,
+       CAST(count(s.file_id) FILTER (WHERE s.status = 'error') AS BIGINT) AS n_error,
+       CAST(count(s.file_id) FILTER (WHERE s.status = 'ok' AND s.n_warnings > 0) AS BIGINT) AS n_warned,
+       CAST(coalesce(any_value(u.n), 0) AS BIGINT) AS n_used_rows
+FROM batches b LEFT JOIN status s USING (batch_id) LEFT JOIN used u ON u.batch_id = b.batch_id
+GROUP BY b.batch_id, b.mode
+"""
+
+UPLOAD_VOLUME_DAILY_SQL = _OUTPUTS + """
+SELECT CAST(u.uploaded_at AS DATE) AS day, b.mode, count(*) AS n_files, sum(u.n_bytes) AS n_bytes,
+       CAST(count(*) FILTER (WHERE s.status = 'error') AS BIGINT) AS n_error
+FROM uploads u LEFT JOIN batches b USING (batch_id) LEFT JOIN status s USING (file_id)
+GROUP BY ALL
+"""
+
+MODE_MISMATCH_SQL = _CHAIN + """
+SELECT k.sheet_id, k.mode AS batch_mode,
+       CASE WHEN k.mode = 'Cover Data' THEN 'Density Data' ELSE 'Cover Data' END AS fits_mode
+FROM checked k
+WHERE k.missing IS NOT NULL AND k.block IS NOT NULL AND k.plot IS NOT NULL
+  AND ((k.mode = 'Cover Data' AND k.species IS NOT NULL AND len(k.count_pos) > 0)
+       OR (k.mode = 'Density Data' AND k.basal IS NOT NULL))
+"""
+
+TREATMENT_COVER_MEANS_SQL = _REPORTS + f"""
+, shares AS (
+  SELECT y.year, h.plot, h.hit, sum(h.n / p.total_points) AS s
+  FROM hc h JOIN pc p USING (sheet_id, block, plot) JOIN cyear y USING (sheet_id) GROUP BY ALL),
+nplots AS (SELECT y.year, p.plot, count(*) AS n_plots FROM pc p JOIN cyear y USING (sheet_id) GROUP BY ALL)
+SELECT s.year, s.plot, {_TREATMENT.replace("plot IN", "s.plot IN")}, s.hit, n.n_plots, s.s / n.n_plots AS mean_share
+FROM shares s JOIN nplots n USING (year, plot)
+"""
+
+TREATMENT_DENSITY_TOTALS_SQL = _REPORTS + f"""
+SELECT d.date, t.plot, {_TREATMENT.replace("plot IN", "t.plot IN")}, t.species, sum(t.total_count) AS total,
+       count(DISTINCT (t.sheet_id, t.block)) AS n_blocks
+FROM st t JOIN ddate d USING (sheet_id) GROUP BY d.date, t.plot, t.species
+"""
+
+DOMINANT_SPECIES_SQL = _REPORTS + """
+SELECT sheet_id, plot, arg_min(species, (-total, species)) AS species, max(total) AS total, count(*) AS n_species
+FROM (SELECT sheet_id, plot, species, sum(total_count) AS total FROM st GROUP BY ALL) GROUP BY sheet_id, plot
+"""
+
+SPECIES_OCCURRENCE_SQL = _REPORTS + """
+SELECT s.species, count(DISTINCT s.sheet_id) AS n_sheets, count(*) AS n_plots,
+       (SELECT count(*) FROM tallies t WHERE t.species = s.species) AS n_rows, sum(s.total_count) AS total
+FROM st s GROUP BY s.species
+"""
+
+HIT_CODE_VOCABULARY_SQL = _REPORTS + """
+SELECT p.hit, count(*) AS n_points, count(DISTINCT p.sheet_id) AS n_sheets,
+       min(u.uploaded_at) AS first_upload, max(u.uploaded_at) AS last_upload
+FROM points p JOIN ok k USING (sheet_id) JOIN uploads u ON u.file_id = k.file_id GROUP BY p.hit
+"""
+
+TOP_HITS_PER_TREATMENT_SQL = _REPORTS + """
+SELECT plot, CAST(rank AS INTEGER) AS rank, hit, n_points, share FROM (
+  SELECT plot, hit, count(*) AS n_points,
+         row_number() OVER (PARTITION BY plot ORDER BY count(*) DESC, hit) AS rank,
+         count(*) / sum(count(*)) OVER (PARTITION BY plot) AS share
+  FROM points GROUP BY plot, hit) WHERE rank <= 5
+"""
+
+MULTI_YEAR_SHEETS_SQL = _REPORTS + f"""
+SELECT t.sheet_id, count(DISTINCT t.y) AS n_years, min(t.y) AS min_year, max(t.y) AS max_year, any_value(c.year) AS stamp
+FROM (SELECT sheet_id, CAST(trunc(TRY_CAST(ys AS DOUBLE)) AS BIGINT) AS y FROM ytexts
+      WHERE regexp_full_match(ys, '{_PLAIN}') AND isfinite(TRY_CAST(ys AS DOUBLE))) t
+JOIN cyear c USING (sheet_id) GROUP BY t.sheet_id HAVING count(DISTINCT t.y) >= 2
+"""
+
+CLEAN_WITH_DEFAULT_SQL = _CHAIN + f"""
+SELECT p.sheet_id, p.row_no, l.role,
+       coalesce({_code('d.cells[l.pos + 1]')}, '0') AS code
+FROM points p JOIN drows d USING (sheet_id, row_no)
+JOIN (UNPIVOT (SELECT sheet_id, foliar_1, foliar_2, foliar_3, basal FROM checked)
+      ON foliar_1, foliar_2, foliar_3, basal INTO NAME role VALUE pos) l USING (sheet_id)
+"""
+
+COUNT_CELL_AUDIT_SQL = _CHAIN + f"""
+SELECT t.sheet_id, t.row_no, c.pos, d.cells[c.pos + 1] AS raw, {_count_value('d.cells[c.pos + 1]')} AS value
+FROM tallies t JOIN drows d USING (sheet_id, row_no) JOIN counts c USING (sheet_id)
+WHERE {_present('d.cells[c.pos + 1]')} IS NOT NULL
+  AND NOT regexp_full_match({_stripped('d.cells[c.pos + 1]')}, '[0-9]+')
+"""
+
+SHEET_QUALITY_SUMMARY_SQL = _CHAIN + """
+SELECT sheet_id, class, count(*) AS n_rows FROM (
+  SELECT c.sheet_id,
+         CASE WHEN len(list_filter(d.cells, lambda x: x IS NOT NULL AND x NOT IN (""" + _MISSING + """))) = 0 THEN 'blank'
+              WHEN c.bv IS NULL OR NOT (isfinite(c.bv) AND c.bv = floor(c.bv)) THEN 'bad_block'
+              WHEN c.plot IS NULL OR c.plot NOT IN ('BN', 'BS', 'UN', 'US') THEN 'bad_plot'
+              ELSE 'used' END AS class
+  FROM cov_num c JOIN drows d USING (sheet_id, row_no) WHERE c.sheet_id NOT IN (SELECT sheet_id FROM frac)
+  UNION ALL
+  SELECT c.sheet_id,
+         CASE WHEN len(list_filter(d.cells, lambda x: x IS NOT NULL AND x NOT IN (""" + _MISSING + """))) = 0 THEN 'blank'
+              WHEN c.block IS NULL THEN 'bad_block'
+              WHEN c.plot IS NULL OR c.plot NOT IN ('BN', 'BS', 'UN', 'US') THEN 'bad_plot'
+              WHEN c.species IS NULL THEN 'no_species'
+              ELSE 'used' END
+  FROM den_clean c JOIN drows d USING (sheet_id, row_no))
+GROUP BY ALL
+"""
+
+PREVIEW_ROWS_SQL = _CHAIN + """
+SELECT sheet_id, row_no, CAST(rank AS INTEGER) AS rank, cells FROM (
+  SELECT d.sheet_id, d.row_no, d.cells, row_number() OVER (PARTITION BY d.sheet_id ORDER BY d.row_no) AS rank
+  FROM drows d JOIN ok USING (sheet_id)) WHERE rank <= 10
+"""
+
+REPEATED_ENTRY_ROWS_SQL = """
+WITH d AS (SELECT sheet_id, row_no, any_value(cells) AS cells FROM sheet_rows GROUP BY sheet_id, row_no)
+SELECT sheet_id, min(row_no) AS first_row_no, count(*) AS n_rows, cells FROM d
+WHERE len(list_filter(cells, lambda x: x IS NOT NULL)) > 0
+GROUP BY sheet_id, cells HAVING count(*) > 1
+"""
+
+HEAVY_HITTER_CODES_SQL = _REPORTS + """
+SELECT hit, count(*) AS est_points FROM points GROUP BY hit
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM points)
+"""
+
+APPROX_DISTINCT_CODES_SQL = _REPORTS + """
+SELECT y.year, p.plot, count(*) AS n_points, CAST(count(DISTINCT p.hit) AS DOUBLE) AS distinct_est
+FROM points p JOIN cyear y USING (sheet_id) GROUP BY y.year, p.plot
+"""
+
+ENTRY_SESSIONS_SQL = """
+WITH d AS (
+  SELECT sheet_id, row_no, any_value(entered_at) AS t FROM sheet_rows
+  WHERE entered_at IS NOT NULL GROUP BY sheet_id, row_no),
+g AS (
+  SELECT *, CASE WHEN lag(t) OVER w IS NULL OR t - lag(t) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS start
+  FROM d WINDOW w AS (PARTITION BY sheet_id ORDER BY t)),
+s AS (SELECT *, sum(start) OVER (PARTITION BY sheet_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS session FROM g)
+SELECT sheet_id, min(t) AS session_start, max(t) AS session_end, count(*) AS n_rows FROM s GROUP BY sheet_id, session
+"""
+
+ORACLE_SQL.update({
+    "output_manifest": OUTPUT_MANIFEST_SQL,
+    "output_name_clashes": OUTPUT_NAME_CLASHES_SQL,
+    "batch_reports": BATCH_REPORTS_SQL,
+    "batch_summary": BATCH_SUMMARY_SQL,
+    "upload_volume_daily": UPLOAD_VOLUME_DAILY_SQL,
+    "mode_mismatch": MODE_MISMATCH_SQL,
+    "treatment_cover_means": TREATMENT_COVER_MEANS_SQL,
+    "treatment_density_totals": TREATMENT_DENSITY_TOTALS_SQL,
+    "dominant_species": DOMINANT_SPECIES_SQL,
+    "species_occurrence": SPECIES_OCCURRENCE_SQL,
+    "hit_code_vocabulary": HIT_CODE_VOCABULARY_SQL,
+    "top_hits_per_treatment": TOP_HITS_PER_TREATMENT_SQL,
+    "multi_year_sheets": MULTI_YEAR_SHEETS_SQL,
+    "clean_with_default": CLEAN_WITH_DEFAULT_SQL,
+    "count_cell_audit": COUNT_CELL_AUDIT_SQL,
+    "sheet_quality_summary": SHEET_QUALITY_SUMMARY_SQL,
+    "preview_rows": PREVIEW_ROWS_SQL,
+    "repeated_entry_rows": REPEATED_ENTRY_ROWS_SQL,
+    "heavy_hitter_codes": HEAVY_HITTER_CODES_SQL,
+    "approx_distinct_codes": APPROX_DISTINCT_CODES_SQL,
+    "entry_sessions": ENTRY_SESSIONS_SQL,
+})
