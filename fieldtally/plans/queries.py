@@ -468,19 +468,28 @@ def _live(spark: SparkSession, folder: str, name: str, compute, key: str = "shee
                             compute, key, _ROWS_FILE)
 
 
+def _live_counts(spark: SparkSession, folder: str, name: str, kind: str) -> DataFrame:
+    from fieldtally.session import run_dir
+    from fieldtally.streaming import incremental
+    return incremental.live_counts(spark, read_upload_tables(spark, folder), folder, run_dir(spark, name),
+                                   kind, _ROWS_FILE)
+
+
 def live_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Hit counts kept current while cover rows arrive."""
-    return _live(spark, folder, "live-hit-counts", lambda ws: ws.hit_counts)
+    """Hit counts kept current while cover rows arrive (only new rows are read per micro-batch)."""
+    return _live_counts(spark, folder, "live-hit-counts", "hits")
 
 
 def live_species_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Species totals kept current while density rows arrive."""
-    return _live(spark, folder, "live-species-totals", lambda ws: ws.species_totals)
+    """Species totals kept current while density rows arrive (only new rows are read per micro-batch)."""
+    return _live_counts(spark, folder, "live-species-totals", "species")
 
 
 def live_point_count_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Point-count warnings raised and withdrawn as cover points arrive."""
-    return _live(spark, folder, "live-point-alerts", lambda ws: ws.point_count_audit)
+    from fieldtally.operators import cover
+    hits = _live_counts(spark, folder, "live-point-alerts", "hits")
+    return cover.point_count_audit(cover.point_counts(hits))
 
 
 def batch_reports_incremental(spark: SparkSession, folder: str) -> DataFrame:

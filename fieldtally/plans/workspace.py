@@ -30,8 +30,9 @@ class Workspace:
 
     def __init__(self, tables: UploadTables, design: Design = DEFAULT_DESIGN,
                  broadcast_max_rows: int = BROADCAST_MAX_ROWS, rows_per_task: int = ROWS_PER_TASK,
-                 reuse: bool = True):
+                 reuse: bool = True, column_fill: DataFrame | None = None):
         self.tables = tables
+        self._column_fill = column_fill
         self.design = design
         self.broadcast_max_rows = broadcast_max_rows
         self.rows_per_task = rows_per_task
@@ -91,6 +92,9 @@ class Workspace:
 
     @cached_property
     def column_fill(self) -> DataFrame:
+        """Filled-cell counts per header column; a caller may supply them (kept up to date incrementally)."""
+        if self._column_fill is not None:
+            return self._column_fill
         return rows.column_fill(self.tables.sheet_headers, self.tables.sheet_rows)
 
     @cached_property
