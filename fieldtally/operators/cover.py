@@ -97,7 +97,9 @@ def cover_report(hits: DataFrame, points_per_plot: DataFrame, year: DataFrame,
     hits_c = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     total = F.coalesce(F.col("total_points"), F.lit(0)).cast("long")
     proportion = F.when(total > 0, hits_c / total).otherwise(F.lit(0.0))
-    w = Window.partitionBy("sheet_id", "block", "plot")
+    # Summed in label order over the whole frame, so the result does not depend on partitioning.
+    w = (Window.partitionBy("sheet_id", "block", "plot").orderBy("hit")
+         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return r.select(
         "sheet_id", F.coalesce("year", F.lit("")).alias("year"), "block", "plot",
         design.fire_of(F.col("plot")).alias("fire"), design.rodents_of(F.col("plot")).alias("rodents"),

@@ -212,7 +212,8 @@ def merge_into_store(spark: SparkSession, new_rows: DataFrame, store_path: str)
     combined = new_rows
     if path_exists(spark, store_path):
         touched = new_rows.select("bucket").distinct()
-        old = spark.read.parquet(store_path).join(F.broadcast(touched), "bucket", "left_semi")
+        old = (spark.read.schema(new_rows.schema).parquet(store_path)
+               .join(F.broadcast(touched), "bucket", "left_semi"))
         combined = old.unionByName(new_rows)
     merged = latest_reports(combined).dropDuplicates(["output_name_base", "block", "plot", "label"])
     # Materialize in the shared folder before overwriting partitions the plan reads.
@@ -220,3 +221,22 @@ def merge_into_store(spark: SparkSession, new_rows: DataFrame, store_path: str)
     merged = merged.checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(store_path))
+
+
+# ---- the deduplicated row table -----------------------------------------------------------
+
+ROW_BUCKETS = 256
+
+
+def write_dedup_rows(rows: DataFrame, path: str, buckets: int = ROW_BUCKETS) -> None:
+    """Write each delivered row once, partitioned by sheet bucket and sorted by (sheet_id, row_no).
+
+    A folder per sheet would mean millions of tiny folders, so sheets are
+    hashed into ``buckets`` partitions; within files a sheet's rows are
+    contiguous, so Parquet statistics prune by sheet_id. Overwriting makes a
+    rerun on the same input produce the same table.
+    """
+    from fieldtally.operators.rows import dedup_rows
+    d = dedup_rows(rows).withColumn("sheet_bucket", F.pmod(F.xxhash64("sheet_id"), F.lit(buckets)).cast("int"))
+    (d.repartition("sheet_bucket").sortWithinPartitions("sheet_id", "row_no")
+     .write.mode("overwrite").partitionBy("sheet_bucket").parquet(path))
