@@ -615,3 +615,112 @@ ORACLE_SQL.update({
     "approx_distinct_codes": APPROX_DISTINCT_CODES_SQL,
     "entry_sessions": ENTRY_SESSIONS_SQL,
 })
+
+
+# ---- headers, trends, variants, entry rate, and streams' final answers -------------------
+_NORMALIZED = f"""
+, allnorm AS (
+  SELECT h.sheet_id, h.pos, h.header,
+         regexp_replace(upper(trim(replace(h.header, chr(65279), ''), '{_WS_TRIM}')), '{_WS_CLASS}+', ' ', 'g') AS normalized
+  FROM hdr h)
+"""
+
+NORMALIZE_HEADERS_SQL = _CHAIN + _NORMALIZED + "SELECT sheet_id, pos, header, normalized FROM allnorm"
+
+HEADER_VARIANTS_SQL = _CHAIN + _NORMALIZED + """
+, bound AS (
+  SELECT sheet_id, pos, role FROM (
+    UNPIVOT role_pos ON block, plot, basal, foliar_1, foliar_2, foliar_3, species, transect, year, date
+    INTO NAME role VALUE pos)
+  UNION ALL SELECT sheet_id, pos, 'count' FROM counts)
+SELECT n.normalized, b.role, count(DISTINCT n.sheet_id) AS n_sheets,
+       count(DISTINCT n.header) + max(CASE WHEN n.header IS NULL THEN 1 ELSE 0 END) AS n_raw
+FROM allnorm n JOIN ok USING (sheet_id) LEFT JOIN bound b USING (sheet_id, pos)
+GROUP BY n.normalized, b.role
+"""
+
+ROLE_REPORT_SQL = _CHAIN + """
+, names AS (
+  SELECT k.sheet_id, k.mode, k.empty_hit_label, u.file_name,
+         (SELECT name FROM cand c WHERE c.sheet_id = k.sheet_id AND c.pos = k.block) AS block,
+         (SELECT name FROM cand c WHERE c.sheet_id = k.sheet_id AND c.pos = k.plot) AS plot,
+         (SELECT name FROM cand c WHERE c.sheet_id = k.sheet_id AND c.pos = r.transect) AS transect,
+         (SELECT name FROM cand c WHERE c.sheet_id = k.sheet_id AND c.pos = k.basal) AS basal,
+         (SELECT name FROM cand c WHERE c.sheet_id = k.sheet_id AND c.pos = k.foliar_1) AS f1,
+         (SELECT name FROM cand c WHERE c.sheet_id = k.sheet_id AND c.pos = k.foliar_2) AS f2,
+         (SELECT name FROM cand c WHERE c.sheet_id = k.sheet_id AND c.pos = k.foliar_3) AS f3,
+         (SELECT name FROM cand c WHERE c.sheet_id = k.sheet_id AND c.pos = k.species) AS species,
+         coalesce((SELECT string_agg(header, ', ' ORDER BY rank) FROM counts n WHERE n.sheet_id = k.sheet_id), '') AS count_cols
+  FROM checked k JOIN uploads u USING (file_id) LEFT JOIN role_pos r USING (sheet_id))
+SELECT sheet_id, expected_field, coalesce(matched, '') AS matched FROM (
+  SELECT sheet_id, unnest(['DATA_TYPE', 'BLOCK', 'PLOT', 'TRANSECT', 'BASAL', '1ST FOLIAR', '2ND FOLIAR', '3RD FOLIAR',
+                           'EMPTY_HIT_LABEL']) AS expected_field,
+         unnest([mode, block, plot, transect, basal, f1, f2, f3, empty_hit_label]) AS matched
+  FROM names WHERE mode = 'Cover Data'
+  UNION ALL
+  SELECT sheet_id, unnest(['DATA_TYPE', 'SOURCE_FILE', 'BLOCK', 'PLOT', 'TRANSECT', 'SPECIES', 'COUNT_COLUMNS']),
+         unnest([mode, file_name, block, plot, transect, species, count_cols])
+  FROM names WHERE mode = 'Density Data')
+"""
+
+COVER_TREND_SQL = TREATMENT_COVER_MEANS_SQL.replace(
+    "SELECT s.year, s.plot,", ", means AS (SELECT s.year, s.plot,", 1) + """)
+SELECT plot, hit, year, prev_year, mean_share, change FROM (
+  SELECT plot, hit, CAST(year AS BIGINT) AS year,
+         lag(CAST(year AS BIGINT)) OVER w AS prev_year, mean_share,
+         mean_share - lag(mean_share) OVER w AS change
+  FROM means WHERE regexp_full_match(year, '-?[0-9]+')
+  WINDOW w AS (PARTITION BY plot, hit ORDER BY CAST(year AS BIGINT)))
+WHERE prev_year IS NOT NULL
+"""
+
+SPECIES_NAME_VARIANTS_SQL = _CHAIN + """
+, per AS (SELECT species, count(*) AS n_rows, count(DISTINCT sheet_id) AS n_sheets, lower(upper(species)) AS folded
+          FROM tallies GROUP BY species)
+SELECT folded, species, n_rows, n_sheets, n_variants FROM (
+  SELECT *, count(*) OVER (PARTITION BY folded) AS n_variants FROM per) WHERE n_variants > 1
+"""
+
+DEDUP_SHEET_ROWS_SQL = """
+SELECT sheet_id, row_no, any_value(entered_at) AS entered_at, any_value(cells) AS cells
+FROM sheet_rows GROUP BY sheet_id, row_no
+"""
+
+ENTRY_RATE_HOURLY_SQL = """
+SELECT sheet_id, date_trunc('hour', entered_at) AS window_start, count(*) AS n_rows FROM (
+  SELECT sheet_id, row_no, any_value(entered_at) AS entered_at FROM sheet_rows
+  WHERE entered_at IS NOT NULL GROUP BY sheet_id, row_no)
+GROUP BY ALL
+"""
+
+REPORT_STORE_MERGE_SQL = _OUTPUTS + """
+, files AS (
+  SELECT s.file_id, s.sheet_id, s.output_name_base, u.uploaded_at FROM status s JOIN uploads u USING (file_id)
+  WHERE s.status = 'ok'),
+winners AS (SELECT output_name_base, arg_max(file_id, (uploaded_at, file_id)) AS file_id FROM files GROUP BY ALL),
+rep AS (
+  SELECT sheet_id, 'cover' AS kind, year AS stamp, CAST(block AS VARCHAR) AS block, plot, hit AS label,
+         proportion AS value FROM cover_rep
+  UNION ALL
+  SELECT g.sheet_id, 'density', d.date, g.block, g.plot, s.species, coalesce(t.total_count, 0.0)
+  FROM dgrid g JOIN (SELECT DISTINCT sheet_id, species FROM st) s USING (sheet_id)
+  LEFT JOIN st t USING (sheet_id, block, plot, species) LEFT JOIN ddate d USING (sheet_id))
+SELECT w.output_name_base, w.file_id, r.kind, coalesce(r.stamp, '') AS stamp, r.block, r.plot, r.label, r.value
+FROM winners w JOIN files f USING (file_id) JOIN rep r ON r.sheet_id = f.sheet_id
+"""
+
+ORACLE_SQL.update({
+    "normalize_headers": NORMALIZE_HEADERS_SQL,
+    "header_variants": HEADER_VARIANTS_SQL,
+    "role_report": ROLE_REPORT_SQL,
+    "cover_trend": COVER_TREND_SQL,
+    "species_name_variants": SPECIES_NAME_VARIANTS_SQL,
+    "dedup_sheet_rows": DEDUP_SHEET_ROWS_SQL,
+    "stream_dedup_rows": DEDUP_SHEET_ROWS_SQL,
+    "entry_rate_hourly": ENTRY_RATE_HOURLY_SQL,
+    "report_store_merge": REPORT_STORE_MERGE_SQL,
+    "live_hit_counts": HIT_COUNTS_SQL,
+    "live_species_totals": SPECIES_TOTALS_SQL,
+    "live_point_count_alerts": POINT_COUNT_AUDIT_SQL,
+    "batch_reports_incremental": BATCH_REPORTS_SQL,
+})
