@@ -144,3 +144,17 @@ def layer_codes_with_default(kept: DataFrame, fill: str = "0") -> DataFrame:
         "sheet_id", "row_no", "bound_layers", F.col("x.role").alias("role"), F.col("x.cell").alias("cell"))
     x = x.filter(F.array_contains("bound_layers", F.col("role")))
     return x.select("sheet_id", "row_no", "role", clean_code_with_default(F.col("cell"), fill).alias("code"))
+
+
+def hit_source_layers(kept: DataFrame) -> DataFrame:
+    """Per cover sheet, how many points took their hit from each layer, or the empty label.
+
+    Shows how the layer priority plays out: a sheet where most hits fall
+    back to the basal code or the empty label may have its foliar columns
+    mis-typed. Columns: sheet_id, layer, n_points, share.
+    """
+    source = F.coalesce(*[F.when(clean_code(F.col(f"{layer}_cell")).isNotNull(), F.lit(layer)) for layer in LAYERS],
+                        F.lit("empty"))
+    per = kept.groupBy("sheet_id", source.alias("layer")).agg(F.count(F.lit(1)).alias("n_points"))
+    w = Window.partitionBy("sheet_id")
+    return per.withColumn("share", F.col("n_points") / F.sum("n_points").over(w))

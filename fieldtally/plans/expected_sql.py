@@ -724,3 +724,15 @@ ORACLE_SQL.update({
     "live_point_count_alerts": POINT_COUNT_AUDIT_SQL,
     "batch_reports_incremental": BATCH_REPORTS_SQL,
 })
+
+
+HIT_SOURCE_LAYERS_SQL = _CHAIN + """
+, src AS (
+  SELECT c.sheet_id, CASE WHEN c.f1 IS NOT NULL THEN 'foliar_1' WHEN c.f2 IS NOT NULL THEN 'foliar_2'
+                          WHEN c.f3 IS NOT NULL THEN 'foliar_3' WHEN c.ba IS NOT NULL THEN 'basal' ELSE 'empty' END AS layer
+  FROM cov_num c JOIN points p USING (sheet_id, row_no))
+SELECT sheet_id, layer, count(*) AS n_points, count(*) / sum(count(*)) OVER (PARTITION BY sheet_id) AS share
+FROM src GROUP BY sheet_id, layer
+"""
+
+ORACLE_SQL["hit_source_layers"] = HIT_SOURCE_LAYERS_SQL

@@ -516,3 +516,9 @@ def header_role_classifier(spark: SparkSession, folder: str) -> DataFrame:
             .select("sheet_id", "pos", F.coalesce("normalized", F.lit("")).alias("normalized")))
     r = ws.join_sheets(ws.tables.sheet_rows.select("sheet_id", "row_no", "cells"), ws.chosen.select("sheet_id"), "left_semi")
     return classify.header_role_classifier(kept, rows.dedup_rows(r), ws.roles, ws.count_columns)
+
+
+def hit_source_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cover sheet, the points whose hit came from each foliar layer, the basal code or the empty label."""
+    from fieldtally.operators import cover
+    return cover.hit_source_layers(workspace(spark, folder).cover_kept)
