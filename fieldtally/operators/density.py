@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.design import DEFAULT_DESIGN, Design
 from fieldtally.functions.cells import (INTEGER_TEXT_RE, clean_code, clean_species, count_value,
-                                        density_block, is_whole, present, strip, whole_number_text)
+                                        is_whole, present, strip, whole_number_text)
 
 
 def count_cells(cells, count_pos) -> F.Column:

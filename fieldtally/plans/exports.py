@@ -16,7 +16,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.design import COVER_MODE, DENSITY_MODE
 from fieldtally.plans.workspace import Workspace
 from fieldtally.session import path_exists, shared_dir
 
