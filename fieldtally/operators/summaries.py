@@ -150,20 +150,24 @@ def label_domains(points: DataFrame, totals: DataFrame) -> DataFrame:
     return labels.select("sheet_id", "label", "kind", F.row_number().over(w).cast("long").alias("rank"))
 
 
-def entry_sessions(entered: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
+def entry_sessions(entered: DataFrame, gap_seconds: int = 1800, n_ranges: int | None = None) -> DataFrame:
     """Data-entry sessions of each sheet, split where the gap exceeds ``gap_seconds``.
 
     ``entered`` has distinct (sheet_id, row_no) with non-NULL entered_at.
-    Rows are windowed per (sheet, time bucket), and the previous row across
-    a bucket edge comes from a per-bucket summary, so no sheet is ever
-    sorted in one task however many rows it has.
+    Rows are range-partitioned on (sheet_id, time, row_no), so even one
+    sheet's busiest hour spreads over many tasks; each range is a bucket.
+    Inside a bucket a window finds each row's predecessor; across bucket
+    edges the predecessor comes from a per-bucket summary (the previous
+    bucket's last time for the same sheet). No sheet is ever sorted in one
+    task, however many rows it has.
     """
     gap = gap_seconds * MICROS_PER_SECOND
-    t = entered.select("sheet_id", epoch_micros(F.col("entered_at")).alias("t"))
-    t = t.withColumn("bucket", F.floor(F.col("t") / F.lit(bucket_seconds * MICROS_PER_SECOND)))
-    in_bucket = Window.partitionBy("sheet_id", "bucket").orderBy("t")
+    t = entered.select("sheet_id", "row_no", epoch_micros(F.col("entered_at")).alias("t"))
+    n = n_ranges or int(entered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    t = t.repartitionByRange(n, "sheet_id", "t", "row_no").withColumn("bucket", F.spark_partition_id())
+    in_bucket = Window.partitionBy("sheet_id", "bucket").orderBy("t", "row_no")
     t = t.withColumn("prev", F.lag("t").over(in_bucket))
-    buckets = t.groupBy("sheet_id", "bucket").agg(F.min("t").alias("b_min"), F.max("t").alias("b_max"))
+    buckets = t.groupBy("sheet_id", "bucket").agg(F.max("t").alias("b_max"))
     by_bucket = Window.partitionBy("sheet_id").orderBy("bucket")
     buckets = buckets.withColumn("prev_bucket_max", F.lag("b_max").over(by_bucket))
     t = t.join(buckets.select("sheet_id", "bucket", "prev_bucket_max"), ["sheet_id", "bucket"])

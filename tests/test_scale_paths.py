@@ -44,3 +44,14 @@ def test_batch_equals_files_run_singly(spark, data_dir):
     for b in batch_ids:
         one = Workspace(tables.filter_batches([b])).batch_status
         assert _rows(one) == _rows(whole.filter(F.col("batch_id") == b))
+
+
+def test_entry_sessions_do_not_depend_on_range_count(spark, data_dir):
+    from fieldtally.operators import summaries
+    from fieldtally.operators.rows import dedup_rows
+    tables = read_upload_tables(spark, os.path.join(data_dir, "sf0.001"))
+    entered = dedup_rows(tables.sheet_rows.filter(F.col("entered_at").isNotNull())
+                         .select("sheet_id", "row_no", "entered_at"))
+    one = _rows(summaries.entry_sessions(entered, n_ranges=1))
+    assert one == _rows(summaries.entry_sessions(entered, n_ranges=7))
+    assert one == _rows(summaries.entry_sessions(entered, n_ranges=64))
