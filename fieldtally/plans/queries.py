@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.operators import binding, quality, routing, rows, similarity, summaries
+from fieldtally.operators import (binding, classify, cover, density, quality, reshape, routing, rows, similarity,
+                                  summaries)
+from fieldtally.plans import exports
 from fieldtally.plans.workspace import Workspace
+from fieldtally.session import run_dir
 from fieldtally.sources.tables import read_upload_tables
+from fieldtally.streaming import incremental, live
 
 
 def workspace(spark: SparkSession, folder: str) -> Workspace:
@@ -123,20 +127,17 @@ def cover_order(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_plots(spark: SparkSession, folder: str) -> DataFrame:
     """Zero-filled grid cells of the cover reports."""
-    from fieldtally.operators import cover
     return cover.missing_plots(workspace(spark, folder).point_counts)
 
 
 def multi_year_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Cover sheets spanning several years under one stamp."""
-    from fieldtally.operators import cover
     ws = workspace(spark, folder)
     return cover.multi_year_sheets(ws.cover_kept, ws.cover_year)
 
 
 def clean_with_default(spark: SparkSession, folder: str, fill: str = "0") -> DataFrame:
     """Every bound layer code of every cover point, with a fill value for missing codes."""
-    from fieldtally.operators import cover
     return cover.layer_codes_with_default(workspace(spark, folder).cover_kept, fill)
 
 
@@ -179,13 +180,11 @@ def density_warnings(spark: SparkSession, folder: str) -> DataFrame:
 
 def narrow_integers(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each density species column is written as integers."""
-    from fieldtally.operators import density
     return density.narrow_integers(workspace(spark, folder).species_totals)
 
 
 def text_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Density blocks kept as text."""
-    from fieldtally.operators import density
     return density.text_blocks(workspace(spark, folder).density_row_totals)
 
 
@@ -330,7 +329,6 @@ def label_domains(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_cell_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Density count cells that are not plain whole numbers, with the value read."""
-    from fieldtally.operators import density
     ws = workspace(spark, folder)
     used = ws.density_used.select("sheet_id", "row_no", F.explode(F.arrays_zip(
         F.col("count_pos").alias("pos"), F.col("count_cells").alias("raw"))).alias("c"))
@@ -410,35 +408,28 @@ def sheet_lineage_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def cover_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Cover reports laid out wide (proportions), with each row's position in its sheet."""
-    from fieldtally.operators import reshape
     ws = workspace(spark, folder)
     return reshape.cover_wide(spark, ws.cover_report, ws.cover_order, "proportion")
 
 
 def density_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Density reports laid out wide, with each row's position in its sheet."""
-    from fieldtally.operators import reshape
     ws = workspace(spark, folder)
     return reshape.density_wide(spark, ws.density_report, ws.density_order, ws.density_date)
 
 
 def export_cover(spark: SparkSession, folder: str) -> DataFrame:
     """Write each cover sheet's workbook under the shared folder and list the tabs written."""
-    from fieldtally.plans import exports
-    from fieldtally.session import run_dir
     return exports.export_cover(workspace(spark, folder), run_dir(spark, "workbooks"))
 
 
 def export_density(spark: SparkSession, folder: str) -> DataFrame:
     """Write each density sheet's workbook under the shared folder and list the tabs written."""
-    from fieldtally.plans import exports
-    from fieldtally.session import run_dir
     return exports.export_density(workspace(spark, folder), run_dir(spark, "workbooks"))
 
 
 def report_store_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The report store: per output name, the report of its newest successful upload."""
-    from fieldtally.plans import exports
     return exports.latest_reports(exports.store_rows(workspace(spark, folder))).drop("uploaded_at")
 
 
@@ -449,28 +440,20 @@ _ROWS_FILE = "sheet_rows.parquet"
 
 def stream_dedup_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Sheet rows read as a stream, each delivered row appended once."""
-    from fieldtally.session import run_dir
-    from fieldtally.streaming import live
     return live.stream_dedup_rows(spark, folder, run_dir(spark, "stream-dedup"), _ROWS_FILE)
 
 
 def entry_rate_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Rows keyed in per sheet per clock hour, from the row stream."""
-    from fieldtally.session import run_dir
-    from fieldtally.streaming import live
     return live.entry_rate_hourly(spark, folder, run_dir(spark, "entry-rate"), _ROWS_FILE)
 
 
 def _live(spark: SparkSession, folder: str, name: str, compute, key: str = "sheet_id") -> DataFrame:
-    from fieldtally.session import run_dir
-    from fieldtally.streaming import live
     return live.live_result(spark, read_upload_tables(spark, folder), folder, run_dir(spark, name),
                             compute, key, _ROWS_FILE)
 
 
 def _live_counts(spark: SparkSession, folder: str, name: str, kind: str) -> DataFrame:
-    from fieldtally.session import run_dir
-    from fieldtally.streaming import incremental
     return incremental.live_counts(spark, read_upload_tables(spark, folder), folder, run_dir(spark, name),
                                    kind, _ROWS_FILE)
 
@@ -487,7 +470,6 @@ def live_species_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def live_point_count_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Point-count warnings raised and withdrawn as cover points arrive."""
-    from fieldtally.operators import cover
     hits = _live_counts(spark, folder, "live-point-alerts", "hits")
     return cover.point_count_audit(cover.point_counts(hits))
 
@@ -501,7 +483,6 @@ def batch_reports_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 def sheet_mode_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted mode of every chosen sheet, learned from headers of past uploads."""
-    from fieldtally.operators import classify
     ws = workspace(spark, folder)
     r = ws.join_sheets(ws.tables.sheet_rows.select("sheet_id", "row_no", "cells"), ws.chosen.select("sheet_id"), "left_semi")
     return classify.sheet_mode_classifier(ws.normalized, ws.chosen, ws.plan, rows.dedup_rows(r))
@@ -509,7 +490,6 @@ def sheet_mode_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def header_role_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted role of every kept column of chosen sheets, learned from its header and cells."""
-    from fieldtally.operators import classify
     ws = workspace(spark, folder)
     kept = (ws.normalized.join(ws.chosen.select("sheet_id"), "sheet_id", "left_semi")
             .join(ws.column_fill.filter("kept").select("sheet_id", "pos"), ["sheet_id", "pos"], "left_semi")
@@ -520,5 +500,4 @@ def header_role_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def hit_source_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Per cover sheet, the points whose hit came from each foliar layer, the basal code or the empty label."""
-    from fieldtally.operators import cover
     return cover.hit_source_layers(workspace(spark, folder).cover_kept)
