@@ -19,8 +19,21 @@ from fieldtally.sources.tables import read_upload_tables
 from fieldtally.streaming import incremental, live
 
 
+# The workspace most recently opened per session. Opening a new one releases
+# the previous one's persisted intermediates, so running many jobs one after
+# another in one session never piles up cached data. A DataFrame from an
+# earlier job stays valid; it is just recomputed if evaluated later.
+_open: dict[int, Workspace] = {}
+
+
 def workspace(spark: SparkSession, folder: str) -> Workspace:
-    return Workspace(read_upload_tables(spark, folder))
+    """A fresh run over the tables in ``folder``, releasing the session's previous run."""
+    previous = _open.pop(id(spark), None)
+    if previous is not None:
+        previous.close()
+    ws = Workspace(read_upload_tables(spark, folder))
+    _open[id(spark)] = ws
+    return ws
 
 
 # ---- files, sheets, headers ---------------------------------------------------------------

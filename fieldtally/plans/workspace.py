@@ -23,6 +23,20 @@ from fieldtally.operators.joins import BROADCAST_MAX_ROWS, ROWS_PER_TASK, hot_ke
 from fieldtally.sources.tables import UploadTables
 
 _ROLE_CELLS = ["block", "plot", "basal", "foliar_1", "foliar_2", "foliar_3", "species", "year", "date"]
+_PLAN_STRING_CONF = "spark.sql.maxPlanStringLength"
+_PLAN_STRING_LIMIT = "2000000"
+
+
+def _cap_plan_descriptions(spark) -> None:
+    """Cap plan descriptions when the session leaves them unlimited.
+
+    A run's plans embed the plans of its persisted intermediates, and Spark
+    renders the full text for every adaptive re-plan event; uncapped, that
+    text alone can exhaust a small driver heap. Only the description is
+    truncated; execution is unchanged. A value the session sets is kept.
+    """
+    if str(spark.conf.get(_PLAN_STRING_CONF)).lower().rstrip("b") == str(2**31 - 16):
+        spark.conf.set(_PLAN_STRING_CONF, _PLAN_STRING_LIMIT)
 
 
 class Workspace:
@@ -38,6 +52,7 @@ class Workspace:
         self.rows_per_task = rows_per_task
         self.reuse = reuse
         self._persisted: list[DataFrame] = []
+        _cap_plan_descriptions(tables.sheet_rows.sparkSession)
 
     def _shared(self, df: DataFrame) -> DataFrame:
         """Keep an intermediate that several outputs read, so it is computed once.
