@@ -100,9 +100,13 @@ def plain_number(text: Column) -> Column:
     return F.when(text.rlike(PLAIN_NUMBER_RE), text.try_cast("double"))
 
 
+# From here on every DOUBLE is whole, and floor() would soon leave the range of 64 bits.
+_ALL_WHOLE = float(1 << 53)
+
+
 def is_whole(v: Column) -> Column:
     """True when a DOUBLE is finite and has no fractional part."""
-    return ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))) & (v == F.floor(v))
+    return ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))) & ((F.abs(v) >= _ALL_WHOLE) | (v == F.floor(v)))
 
 
 def whole_number_long(text: Column) -> Column:
@@ -128,7 +132,7 @@ def truncated_number_text(text: Column) -> Column:
     v = plain_number(text)
     exact = F.when(text.rlike(_PLAIN_INTEGER_RE), text.try_cast("decimal(38,0)"))
     trunc = F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))),
-                   F.when(v < 0, F.ceil(v)).otherwise(F.floor(v)).try_cast("decimal(38,0)"))
+                   F.when(F.abs(v) >= _ALL_WHOLE, v.try_cast("decimal(38,0)")).when(v < 0, F.ceil(v)).otherwise(F.floor(v)))
     return F.coalesce(exact, trunc).cast("string")
 
 
@@ -193,5 +197,8 @@ def ascii_digits_only(c: Column) -> Column:
 
 
 def casefold(c: Column) -> Column:
-    """Full Unicode case folding, close to Python's str.casefold ('ß' -> 'ss')."""
-    return F.lower(F.upper(c))
+    """Full Unicode case folding, close to Python's str.casefold ('ß' -> 'ss').
+
+    The empty text between the two steps keeps Spark from reducing them to ``lower``.
+    """
+    return F.lower(F.concat(F.upper(c), F.lit("")))

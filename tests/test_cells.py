@@ -51,3 +51,12 @@ def test_clean_codes(spark):
 def test_number_texts(spark):
     assert _eval(spark, C.truncated_number_text, ["2023.9", "2023", "-0.5", "spring", "2023.0"]) == ["2023", "2023", "0", None, "2023"]
     assert _eval(spark, C.whole_number_text, ["2023.0", "2023.9", "007", "+4"]) == ["2023", None, "7", "4"]
+
+
+def test_numbers_beyond_64_bits_are_whole(spark):
+    assert _eval(spark, C.is_fractional_block, ["99999999999999999999", "1e20", "2.5"]) == [False, False, True]
+    assert _eval(spark, C.density_block, ["1e20"]) == ["100000000000000000000"]
+
+
+def test_casefold_is_full(spark):
+    assert _eval(spark, C.casefold, ["Straße", "STRASSE", None]) == ["strasse", "strasse", None]
