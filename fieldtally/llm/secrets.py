@@ -87,8 +87,8 @@ def is_random(candidate: Column, allowed: list[str] = ALLOWED) -> Column:
     return F.when(limit.isNull() | public, False).otherwise(window_entropy(candidate) >= limit)
 
 
-def find_secrets(docs: DataFrame, text_col: str = "text", allowed: list[str] = ALLOWED) -> DataFrame:
-    """``docs`` with the column ``secrets`` (replaced if there is one): all spans, by start and then kind.
+def find_secrets(docs: DataFrame, text_col: str = "text", allowed: list[str] = ALLOWED, into: str = "secrets") -> DataFrame:
+    """``docs`` with the column ``into`` (replaced if there is one): all spans, by start and then kind.
 
     A span has a start, an end (exclusive) and a kind, its place in ``KINDS``. A random string inside
     another kind's span isn't listed again. A null or empty text has no spans. Texts are scanned whole.
@@ -96,11 +96,11 @@ def find_secrets(docs: DataFrame, text_col: str = "text", allowed: list[str] = A
     text = F.coalesce(F.col(text_col), F.lit(""))
     value_long = lambda m: F.char_length(F.regexp_extract(m, ASSIGN, 1)) >= 12
     known = F.concat(spans_of(text, ASSIGN, "assign", value_long), spans_of(text, ACCESS, "access"), spans_of(text, HEX, "hex"))
-    found = docs.withColumn("secrets", F.struct(
+    found = docs.withColumn(into, F.struct(
         known.alias("known"), spans_of(text, CANDIDATE, "entropy", lambda m: is_random(m, allowed)).alias("more")))
-    known, more = F.col("secrets.known"), F.col("secrets.more")
+    known, more = F.col(into)["known"], F.col(into)["more"]
     new = F.filter(more, lambda s: ~F.exists(known, lambda k: (k["start"] <= s["start"]) & (k["end"] >= s["end"])))
-    return found.withColumn("secrets", F.array_sort(F.concat(known, new)))
+    return found.withColumn(into, F.array_sort(F.concat(known, new)))
 
 
 def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[SECRET]") -> DataFrame:
@@ -111,10 +111,11 @@ def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[SECRET]"
         before = F.substring(text, done["at"] + 1, s["start"] - done["at"])
         return F.when(s["start"] >= done["at"], F.struct(s["end"].alias("at"), F.concat(done["text"], before, F.lit(mask)).alias("text"))
                       ).otherwise(F.struct(F.greatest(done["at"], s["end"]).alias("at"), done["text"].alias("text")))
-    masked = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
+    spans = "_spans_to_mask"
+    masked = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
                          lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.char_length(text))))
-    found = find_secrets(docs, text_col)
-    return found.withColumn(text_col, F.when(F.size("secrets") > 0, masked).otherwise(text)).drop("secrets")
+    found = find_secrets(docs, text_col, into=spans)
+    return found.withColumn(text_col, F.when(F.size(spans) > 0, masked).otherwise(text)).drop(spans)
 
 
 def secrets_query(spark, folder: str) -> DataFrame:

@@ -29,7 +29,7 @@ CUT_BEFORE_PUNCTUATION = r"([A-Za-z])([,.!?;:])"
 PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # Texts are encoded in runs of about this many bytes, and this many pieces are remembered.
 RUN_BYTES = 12_000_000
-MAX_PIECES = 1_000_000
+MAX_PIECES = 600_000
 
 # Byte-level BPE writes printable bytes as themselves and the others as the characters from 256 on.
 _printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
