@@ -97,7 +97,9 @@ def mix_sources(docs: DataFrame, weights, total: float | None = None, max_repeat
     part_count = docs.count() // ORDERED_ROWS + 1
     text, source = docs[text_col], docs[source_col]
     order = F.xxhash64(F.lit(seed), docs[id_col])
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns if c != "mix"]).alias("doc"), source.alias("source"),
+    # Under names of their own, the caller's columns can't clash, and Spark drops those that nobody reads.
+    own = {f"_own_{i}": c for i, c in enumerate(docs.columns) if c != "mix"}
+    rows = docs.select(*[docs[c].alias(name) for name, c in own.items()], source.alias("source"),
                        word_count(text).alias("size"), order.alias("order"),
                        F.pmod(F.shiftright(order, 20), F.lit(part_count)).alias("part"))
     part_sizes = checkpointed(rows.groupBy("source", "part").agg(F.sum("size").alias("part_size")), spark)
@@ -135,7 +137,7 @@ def mix_sources(docs: DataFrame, weights, total: float | None = None, max_repeat
     taken = taken.withColumn("words", F.when(F.col("copy").isNull(), 0).otherwise(F.least("size", wanted - F.col("at")))).withColumn(
         "block", F.floor(F.col("at") / block_words))
     return taken.join(dealt, ["source_no", "block"], "left").select(
-        "doc.*", F.struct("size", "source_size", "target", "words", "copy", "shard",
+        *[F.col(name).alias(c) for name, c in own.items()], F.struct("size", "source_size", "target", "words", "copy", "shard",
                           F.xxhash64(F.lit(seed + 1), "order", "copy").alias("place")).alias("mix"))
 
 
