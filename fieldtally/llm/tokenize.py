@@ -28,8 +28,10 @@ CUT_BEFORE_PUNCTUATION = r"([A-Za-z])([,.!?;:])"
 # Words that no tokenizer cuts or normalizes, but for lower case and the space before them.
 PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # Texts are encoded in runs of about this many bytes, and this many pieces are remembered.
-RUN_BYTES = 12_000_000
+RUN_BYTES = 6_000_000
 MAX_PIECES = 600_000
+# Python lists of ids take much memory, so as many new pieces are encoded before their ids go to an array.
+LEARNED_AT_ONCE = 50_000
 
 # Byte-level BPE writes printable bytes as themselves and the others as the characters from 256 on.
 _printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -91,20 +93,23 @@ class TextEncoder:
         if pc.any(spaced).as_py():
             some = pc.replace_substring_regex(texts.filter(spaced), CUT_BEFORE_SPACE, rf"\1{CUT}\2")
             cut = pc.replace_with_mask(cut, spaced, some)
+        del texts
         lists = pc.split_pattern(cut, CUT)
-        pieces = lists.flatten().dictionary_encode()
+        del cut
+        bounds, pieces = lists.offsets.to_numpy() - lists.offsets[0].as_py(), lists.flatten().dictionary_encode()
+        del lists
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.places) > MAX_PIECES:
             self._forget()
         new = [p for p in distinct if p not in self.places]
-        if new:
-            self._learn(new)
+        for start in range(0, len(new), LEARNED_AT_ONCE):
+            self._learn(new[start:start + LEARNED_AT_ONCE])
         place = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))[pieces.indices.to_numpy()]
         lengths = self.lengths[place]
         ends = np.cumsum(lengths)
-        ids = self.pool[np.repeat(self.starts[place] - (ends - lengths), lengths) + np.arange(int(lengths.sum()))]
-        bounds = np.concatenate([[0], ends])[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
-        return ids, np.diff(bounds)
+        at = np.repeat(self.starts[place] - (ends - lengths), lengths)
+        at += np.arange(len(at))
+        return self.pool[at], np.diff(np.concatenate([[0], ends])[bounds])
 
     def encode(self, texts: pa.Array):
         """Yield for each text its ids (uint32); a null text counts as empty."""
