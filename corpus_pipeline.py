@@ -43,8 +43,8 @@ def mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the token ids into sequences."""
-    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), 1)
+    """Pack the token ids into sequences; in short runs, as earlier stages leave executors little free memory."""
+    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), 1, run_bytes=1_000_000)
 
 
 STAGES = [("quality", quality), ("near_copies", near_copies), ("secrets", secrets), ("mixing", mixing), ("packing", packing)]

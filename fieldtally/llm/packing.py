@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.llm.tokenize import TextEncoder, tokenizer_path
+from fieldtally.llm.tokenize import RUN_BYTES, TextEncoder, tokenizer_path
 
 # Examples that wait to be chosen from, in each task.
 WAITING = 512
@@ -171,13 +171,14 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits(), id_col: str =
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits(), id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
+                   text_col: str = "text", run_bytes: int = RUN_BYTES) -> DataFrame:
     """Encode every whole text, append ``end_id``, and pack the ids as ``pack_examples`` does; all bear loss.
 
-    A null text counts as empty, so it is packed as its end id alone.
+    A null text counts as empty, so it is packed as its end id alone. Smaller ``run_bytes`` save memory and
+    take more time; the result is the same.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder.of(tokenizer)
+        encoder = TextEncoder.of(tokenizer, run_bytes)
 
         def each():
             for batch in batches:

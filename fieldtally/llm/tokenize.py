@@ -27,9 +27,9 @@ CUT_BEFORE_SPACE = r"([^\x00-\x20\x7f-\x{a0}\p{Z}])([ \n])"
 CUT_BEFORE_PUNCTUATION = r"([A-Za-z])([,.!?;:])"
 # Words that no tokenizer cuts or normalizes, but for lower case and the space before them.
 PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-# Texts are encoded in runs of about this many bytes, and this many pieces are remembered.
+# Texts are encoded in runs of about this many bytes, and a tenth as many pieces are remembered. Shorter runs
+# take less memory and more time: 6 MB take about 500 MB in each Python worker, 1 MB takes half of that.
 RUN_BYTES = 6_000_000
-MAX_PIECES = 600_000
 # Python lists of ids take much memory, so as many new pieces are encoded before their ids go to an array.
 LEARNED_AT_ONCE = 50_000
 
@@ -38,13 +38,14 @@ _printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _printable)}
 SPACE_LETTER = chr(BYTE_LETTERS[0x20])
 
-_encoders: dict[str, "TextEncoder"] = {}
+_encoders: dict[tuple[str, int], "TextEncoder"] = {}
 
 
 class TextEncoder:
     """Encodes texts with one tokenizer file; remembers the ids of pieces it has met."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, run_bytes: int = RUN_BYTES):
+        self.run_bytes = run_bytes
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
@@ -54,11 +55,12 @@ class TextEncoder:
         self._forget()
 
     @classmethod
-    def of(cls, path: str) -> "TextEncoder":
+    def of(cls, path: str, run_bytes: int = RUN_BYTES) -> "TextEncoder":
         """The encoder of this Python worker for a tokenizer file, kept from task to task."""
-        if path not in _encoders:
-            _encoders[path] = cls(path)
-        return _encoders[path]
+        if (path, run_bytes) not in _encoders:
+            _encoders.clear()  # one encoder's memory at a time
+            _encoders[path, run_bytes] = cls(path, run_bytes)
+        return _encoders[path, run_bytes]
 
     def _forget(self) -> None:
         self.places: dict[str, int] = {}
@@ -99,7 +101,7 @@ class TextEncoder:
         bounds, pieces = lists.offsets.to_numpy() - lists.offsets[0].as_py(), lists.flatten().dictionary_encode()
         del lists
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.places) > MAX_PIECES:
+        if len(self.places) > self.run_bytes // 10:
             self._forget()
         new = [p for p in distinct if p not in self.places]
         for start in range(0, len(new), LEARNED_AT_ONCE):
@@ -119,7 +121,7 @@ class TextEncoder:
         start = 0
         while start < len(texts):
             base = sizes[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(sizes, base + RUN_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(sizes, base + self.run_bytes, "right")))
             ids, lengths = self._encode_run(texts.slice(start, stop - start))
             for i, own in enumerate(np.split(ids, np.cumsum(lengths)[:-1]), start):
                 if marked[i]:
