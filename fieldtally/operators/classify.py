@@ -94,19 +94,20 @@ def header_role_classifier(candidates: DataFrame, rows: DataFrame, roles: DataFr
     """Predict the role each kept column holds from its header and cells.
 
     Bound columns (roles, or 'count' for count columns) are the labels;
-    unbound columns are labelled 'other'. Returns sheet_id, pos, predicted, confidence.
+    unbound columns have no label and aren't trained on, so the model can suggest
+    a role for them. Returns sheet_id, pos, predicted, confidence.
     """
     feats = column_features(candidates, rows)
     bound = roles.select("sheet_id", "pos", "role").unionByName(
         counts.select("sheet_id", "pos", F.lit("count").alias("role")))
     # A column bound to several roles keeps the first in role order.
     bound = bound.groupBy("sheet_id", "pos").agg(F.min("role").alias("role"))
-    data = feats.join(bound, ["sheet_id", "pos"], "left").withColumn("role", F.coalesce("role", F.lit("other")))
+    data = feats.join(bound, ["sheet_id", "pos"], "left")
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 12)
     va = VectorAssembler(inputCols=["tf", "num", "plot", "code4", "code1", "star", "len", "datey"], outputCol="features")
     idx = StringIndexer(inputCol="role", outputCol="label", handleInvalid="keep")
     lr = LogisticRegression(maxIter=100, regParam=0.001, family="multinomial")
-    train = data.filter(F.pmod("sheet_id", F.lit(HOLDOUT)) != 0)
+    train = data.filter(F.col("role").isNotNull() & (F.pmod("sheet_id", F.lit(HOLDOUT)) != 0))
     model = Pipeline(stages=[tf, va, idx, lr]).fit(train)
     names = model.stages[2].labels
     pred = model.transform(data)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fieldtally.design import DEFAULT_DESIGN, Design
 from fieldtally.functions.cells import INTEGER_TEXT_RE, casefold
 from fieldtally.functions.times import MICROS_PER_SECOND, epoch_micros, from_epoch_micros, utc_date
+from fieldtally.session import checkpointed
 
 
 def treatment_cover_means(hits: DataFrame, points_per_plot: DataFrame, year: DataFrame,
@@ -165,6 +166,7 @@ def entry_sessions(entered: DataFrame, gap_seconds: int = 1800, n_ranges: int |
     t = entered.select("sheet_id", "row_no", epoch_micros(F.col("entered_at")).alias("t"))
     n = n_ranges or int(entered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     t = t.repartitionByRange(n, "sheet_id", "t", "row_no").withColumn("bucket", F.spark_partition_id())
+    t = checkpointed(t, entered.sparkSession)  # all branches below must see the same buckets
     in_bucket = Window.partitionBy("sheet_id", "bucket").orderBy("t", "row_no")
     t = t.withColumn("prev", F.lag("t").over(in_bucket))
     buckets = t.groupBy("sheet_id", "bucket").agg(F.max("t").alias("b_max"))

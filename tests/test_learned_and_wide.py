@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from fieldtally.operators import reshape
 from fieldtally.plans import queries
 
 
@@ -47,3 +48,17 @@ def test_pivots_agree_with_long_reports(spark, data_dir):
     wide_sum = dens_wide.select(sum(F.col(f"`{c}`") for c in species).alias("s")).agg(F.sum("s")).first()[0]
     long_sum = ws.species_totals.agg(F.sum("total_count")).first()[0]
     assert wide_sum == long_sum or abs(wide_sum - long_sum) < 1e-6 * max(1.0, abs(long_sum))
+
+
+def test_wide_reports_take_any_label(spark):
+    labels = ["POA SP.", "POSITION", "*", "A`B", "YEAR"]
+    order = spark.createDataFrame([(1, 1, "BN", 1)], "sheet_id long, block long, plot string, position long")
+    cover = spark.createDataFrame([(1, "2024", 1, "BN", "Burned", "No", h, 5, 1.0, 0.2) for h in labels],
+                                  "sheet_id long, year string, block long, plot string, fire string, rodents string, "
+                                  "hit string, total_hits long, row_sum double, proportion double")
+    wide = reshape.cover_wide(spark, cover, order)
+    assert wide.columns[7:-2] == ["*", "A`B", "POA SP.", "POSITION__2", "YEAR__2"]
+    assert list(wide.first())[7:-2] == [0.2] * 5
+    density = cover.select("sheet_id", "block", "plot", F.col("hit").alias("species"), F.lit(2.0).alias("total_count"))
+    date = spark.createDataFrame([(1, "2024-05-01")], "sheet_id long, date string")
+    assert list(reshape.density_wide(spark, density, order, date).first())[7:] == [2.0] * 5

@@ -55,3 +55,16 @@ def test_entry_sessions_do_not_depend_on_range_count(spark, data_dir):
     one = _rows(summaries.entry_sessions(entered, n_ranges=1))
     assert one == _rows(summaries.entry_sessions(entered, n_ranges=7))
     assert one == _rows(summaries.entry_sessions(entered, n_ranges=64))
+
+
+def test_entry_sessions_do_not_depend_on_exchange_reuse(spark, data_dir):
+    from fieldtally.operators import summaries
+    tables = read_upload_tables(spark, os.path.join(data_dir, "sf0.001"))
+    entered = tables.sheet_rows.select("sheet_id", "row_no", "entered_at").dropna().dropDuplicates(["sheet_id", "row_no"])
+    shared = _rows(summaries.entry_sessions(entered))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        assert _rows(summaries.entry_sessions(entered)) == shared
+        assert sum(r[3] for r in shared) == entered.count()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
