@@ -22,13 +22,17 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 # Bits a character from which a window counts as random, by the characters that make up the candidate.
-# The first class that fits counts; a candidate of none, such as a long word, isn't random.
-LIMITS = [("^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0),
-          ("^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/_=-]+$", 3.8),
+# The first class that fits counts; a candidate of none, such as a long word, isn't random. The limits of the
+# first three leave out about one in a hundred random strings of 20 characters: hexadecimal digits, letters of
+# one case with digits among them, and letters of both cases with a digit.
+LIMITS = [("^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 2.9),
+          ("^(?=[^0-9]*+[0-9][^A-Za-z]*+[A-Za-z][^0-9]*+[0-9])[A-Za-z0-9+/_=-]+$", 3.4),
+          ("^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/_=-]+$", 3.6),
           ("^(?=.*[0-9].*[0-9].*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/=]+$", 3.8)]
-# Strings that look random but are public: UUIDs, dates and times, keys from documentation, path names.
-ALLOWED = ["^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", "[12][0-9]{3}-[01][0-9]-[0-3][0-9]", "EXAMPLE",
-           "^/?([A-Za-z]+[0-9]{0,4}[/_-])+[A-Za-z]*[0-9]{0,4}$"]
+# Path names aren't random either: words with or without a number, and in lower case numbers alone too.
+PATH_NAMES = ["^/?([A-Za-z]+[0-9]{0,4}[/_-])++[A-Za-z]*[0-9]{0,4}$", "^[/_-]?(([a-z]+[0-9]{0,4}|[0-9]{1,4})([/_-]|$))++$"]
+# Strings that look random but are public: UUIDs, dates, keys from documentation.
+ALLOWED = ["^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", "[12][0-9]{3}-[01][0-9]-[0-3][0-9]", "EXAMPLE"]
 
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
@@ -83,7 +87,7 @@ def is_random(candidate: Column, allowed: list[str] = ALLOWED) -> Column:
     limit = F.lit(None).cast("double")
     for pattern, bits in reversed(LIMITS):
         limit = F.when(candidate.rlike(pattern), bits).otherwise(limit)
-    public = candidate.rlike("|".join(allowed)) if allowed else F.lit(False)
+    public = candidate.rlike("|".join(PATH_NAMES + allowed))
     return F.when(limit.isNull() | public, False).otherwise(window_entropy(candidate) >= limit)
 
 

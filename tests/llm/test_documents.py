@@ -95,6 +95,21 @@ def test_secrets(spark, empty):
     assert secrets.find_secrets(empty).count() == 0
 
 
+def test_random_keys_are_found(spark):
+    """Keys drawn at random for the test, of every common alphabet, with and without a prefix."""
+    rng = np.random.default_rng(8)
+    lower, upper = "abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    rows = [(f"{kind}{n}", prefix + "".join(rng.choice(list(chars), n)))
+            for kind, chars, prefix in [("lower", lower, ""), ("sk-", lower, "sk-"), ("svc_", lower, "svc_"), ("upper", upper, "")]
+            for n in (20, 24, 32, 40) for _ in range(500)]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "kind string, text string").repartition(8))
+    share = {r.kind: r.share for r in found.groupBy("kind").agg({"*": "count"}).join(
+        found.filter("size(secrets) > 0").groupBy("kind").count(), "kind").selectExpr("kind", "count / `count(1)` share").collect()}
+    assert len(share) == 16 and min(share.values()) > 0.95, share
+    names = ["docs/2024/top-10-things-to-do-in-spring", "some_table_name_2024_part_12", "averyverylongcompoundword"]
+    assert secrets.find_secrets(spark.createDataFrame([(n,) for n in names], "text string")).filter("size(secrets) > 0").count() == 0
+
+
 def test_window_entropy(spark):
     from pyspark.sql import functions as F
     text = "aaaaaaaaaabcdefghijklmnopqrstuvwxyzz/+"
