@@ -2,7 +2,7 @@
 
 Patterns find what is written like a password, an access key or a hexadecimal key. Strings of other
 forms are told by their randomness: the Shannon entropy in a window that slides over a candidate,
-held against a limit for the kind of characters in it, unless a pattern of the allow-list fits.
+held against a limit for the kind of characters in it. What the allow-list's patterns match is left out.
 """
 
 from __future__ import annotations
@@ -31,8 +31,11 @@ LIMITS = [("^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 2.9),
           ("^(?=.*[0-9].*[0-9].*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/=]+$", 3.8)]
 # Path names aren't random either: words with or without a number, and in lower case numbers alone too.
 PATH_NAMES = ["^/?([A-Za-z]+[0-9]{0,4}[/_-])++[A-Za-z]*[0-9]{0,4}$", "^[/_-]?(([a-z]+[0-9]{0,4}|[0-9]{1,4})([/_-]|$))++$"]
-# Strings that look random but are public: UUIDs, dates, keys from documentation.
-ALLOWED = ["^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", "[12][0-9]{3}-[01][0-9]-[0-3][0-9]", "EXAMPLE"]
+# Strings that look random but are public: UUIDs, dates, keys from documentation. Only what a pattern matches
+# is left out; the characters beside it, of the same candidate too, are searched.
+ALLOWED = ["(?<![0-9a-fA-F])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9a-fA-F])",
+           "(?<![0-9])[12][0-9]{3}-[01][0-9]-[0-3][0-9](?![0-9])",
+           "[A-Za-z0-9+/]{30}EXAMPLEKEY", "(?<![A-Za-z0-9])[A-Za-z0-9]*EXAMPLE[A-Za-z0-9]*"]
 
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
@@ -82,26 +85,36 @@ def window_entropy(candidate: Column) -> Column:
     return F.aggregate(steps, start, slide, lambda state: state["most"])
 
 
-def is_random(candidate: Column, allowed: list[str] = ALLOWED) -> Column:
-    """Whether a candidate's entropy reaches the limit of its class and nothing allowed fits."""
+def is_random(candidate: Column) -> Column:
+    """Whether a candidate's entropy reaches the limit of its class, unless it is a path name."""
     limit = F.lit(None).cast("double")
     for pattern, bits in reversed(LIMITS):
         limit = F.when(candidate.rlike(pattern), bits).otherwise(limit)
-    public = candidate.rlike("|".join(PATH_NAMES + allowed))
-    return F.when(limit.isNull() | public, False).otherwise(window_entropy(candidate) >= limit)
+    return F.when(limit.isNull() | candidate.rlike("|".join(PATH_NAMES)), False).otherwise(window_entropy(candidate) >= limit)
+
+
+def without_allowed(text: Column, allowed: list[str]) -> Column:
+    """The text with as many spaces in place of whatever an allowed pattern matches, if it has candidates."""
+    if not allowed:
+        return text
+    pattern = "|".join(allowed)
+    parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                       lambda gap, m: F.concat(gap, F.coalesce(F.repeat(F.lit(" "), F.char_length(m)), F.lit(""))))
+    return F.when(text.rlike(CANDIDATE) & text.rlike(pattern), F.array_join(parts, "")).otherwise(text)
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", allowed: list[str] = ALLOWED, into: str = "secrets") -> DataFrame:
     """``docs`` with the column ``into`` (replaced if there is one): all spans, by start and then kind.
 
     A span has a start, an end (exclusive) and a kind, its place in ``KINDS``. A random string inside
-    another kind's span isn't listed again. A null or empty text has no spans. Texts are scanned whole.
+    another kind's span isn't listed again. What a pattern of ``allowed`` matches is no random string, but
+    what stands beside it may be. A null or empty text has no spans. Texts are scanned whole.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     value_long = lambda m: F.char_length(F.regexp_extract(m, ASSIGN, 1)) >= 12
     known = F.concat(spans_of(text, ASSIGN, "assign", value_long), spans_of(text, ACCESS, "access"), spans_of(text, HEX, "hex"))
     found = docs.withColumn(into, F.struct(
-        known.alias("known"), spans_of(text, CANDIDATE, "entropy", lambda m: is_random(m, allowed)).alias("more")))
+        known.alias("known"), spans_of(without_allowed(text, allowed), CANDIDATE, "entropy", is_random).alias("more")))
     known, more = F.col(into)["known"], F.col(into)["more"]
     new = F.filter(more, lambda s: ~F.exists(known, lambda k: (k["start"] <= s["start"]) & (k["end"] >= s["end"])))
     return found.withColumn(into, F.array_sort(F.concat(known, new)))

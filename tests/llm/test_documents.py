@@ -110,6 +110,19 @@ def test_random_keys_are_found(spark):
     assert secrets.find_secrets(spark.createDataFrame([(n,) for n in names], "text string")).filter("size(secrets) > 0").count() == 0
 
 
+def test_secrets_beside_allowed_strings(spark):
+    """The keys are made up, but for the one from documentation."""
+    key, shown = "aB3dE5fG7hJ9kL1mN3pQ5rS7", "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"
+    uuid = "123e4567-e89b-12d3-a456-426614174000"
+    texts = [f"é backup-2024-01-15-{key}", f"logs/2024-01-15/{key}.gz", f"EXAMPLE_{key}", f"{uuid}={key}", f"{shown} {key}",
+             shown, f"session_{uuid}", "report-2024-01-15-of-the-north-plots", "2024-01-15-2024-01-16"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in secrets.mask_secrets(docs).collect()}
+    assert [masked[i] for i in range(5)] == ["é backup-2024-01-15[SECRET]", "logs/2024-01-15[SECRET].gz", "EXAMPLE[SECRET]",
+                                             f"{uuid}[SECRET]", f"{shown} [SECRET]"]
+    assert [masked[i] for i in range(5, len(texts))] == texts[5:]
+
+
 def test_window_entropy(spark):
     from pyspark.sql import functions as F
     text = "aaaaaaaaaabcdefghijklmnopqrstuvwxyzz/+"
