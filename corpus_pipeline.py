@@ -19,17 +19,34 @@ from fieldtally.llm.simhash import near_duplicates
 from fieldtally.llm.tokenize import tokenizer_path
 from fieldtally.session import run_dir
 
+ROW = "_row"
+
+
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a key of each row's own, as ids may be null or repeated.
+
+    They are written and read again, since keys would change if the rows were computed anew.
+    """
+    out = run_dir(spark, "keyed-documents")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(out)
+    return spark.read.parquet(out)
+
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
-    rejected = judge(docs).filter("not kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_keys(spark, docs)
+    rejected = judge(keyed, id_col=ROW).filter("not kept").select(F.col("doc_id").alias(ROW))
+    return keyed.join(rejected, ROW, "left_anti").select(docs.columns)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    copies = near_duplicates(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-duplicates: one with the smallest id, or with none if no row has an id."""
+    keyed = with_row_keys(spark, docs)
+    groups = near_duplicates(keyed, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias(ROW)
+    kept = groups.join(keyed.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first)
+    copies = groups.join(kept.select(ROW), ROW, "left_anti").select(ROW)
+    return keyed.join(copies, ROW, "left_anti").select(docs.columns)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

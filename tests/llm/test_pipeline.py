@@ -26,6 +26,17 @@ def test_stages(spark):
     assert {r.doc_id for r in seen["packing"]} == {r.doc_id for r in seen["mixing"]} <= clean
 
 
+def test_rows_with_repeated_and_null_ids(spark):
+    rows = [(i, _text(i), "en", "a", 0) for i in range(20)]
+    rows += [(3, _text(3), "en", "a", 0), (4, "too short", "en", "a", 0), (None, _text(5), "en", "a", 0), (None, "short", "en", "a", 0),
+             (None, _text(50), "en", "a", 0), (None, _text(50), "en", "a", 0)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    passed = corpus_pipeline.quality(spark, docs, "").cache()
+    assert sorted(r.text for r in passed.collect()) == sorted(r[1] for r in rows if "short" not in r[1])
+    left = corpus_pipeline.near_copies(spark, passed, "").collect()
+    assert sorted((r.doc_id is None, r.doc_id or 0, r.text) for r in left) == [*((False, i, _text(i)) for i in range(20)), (True, 0, _text(50))]
+
+
 def test_stages_without_documents(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for _, stage in corpus_pipeline.STAGES:
