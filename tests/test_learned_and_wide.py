@@ -62,3 +62,19 @@ def test_wide_reports_take_any_label(spark):
     density = cover.select("sheet_id", "block", "plot", F.col("hit").alias("species"), F.lit(2.0).alias("total_count"))
     date = spark.createDataFrame([(1, "2024-05-01")], "sheet_id long, date string")
     assert list(reshape.density_wide(spark, density, order, date).first())[7:] == [2.0] * 5
+
+
+def test_wide_reports_with_more_labels_than_columns(spark):
+    """Made-up labels, 101 in each of 100 sheets, every other one in one plot only."""
+    n = 101 * 100
+    order = spark.range(100).selectExpr("id sheet_id", "1L block", "explode(array('BN', 'BS')) plot", "1L position")
+    long = spark.range(n).selectExpr("id div 101 sheet_id", "'2024' year", "1L block", "explode(if(id % 2 = 0, array('BN'), array('BN', 'BS'))) plot",
+                                     "'Burned' fire", "'No' rodents", "concat('H', lpad(id, 6, '0')) hit", "5L total_hits", "1.0D row_sum", "0.25D proportion")
+    cover = reshape.cover_wide(spark, long, order).collect()
+    date = spark.createDataFrame([(1, "2024-05-01")], "sheet_id long, date string")
+    density = reshape.density_wide(spark, long.selectExpr("sheet_id", "block", "plot", "hit species", "0.25D total_count"), order, date).collect()
+    for rows in (cover, density):
+        assert len(rows) == 200
+        for r in rows:
+            ids = range(r.sheet_id * 101, r.sheet_id * 101 + 101)
+            assert r.labels == {f"H{i:06}": 0.25 if i % 2 or r.PLOT == "BN" else 0.0 for i in ids}
