@@ -24,6 +24,8 @@ from fieldtally.llm.tokenize import BYTE_LETTERS, TextEncoder, tokenizer_path
 LEAF = 16_384
 # Tokens on either side of a cut in the first window, and those that must agree at each of its ends.
 WINDOW, AGREE = 16, 2
+# Bytes of leaves that are encoded together: the worker that decodes needs memory at the same time.
+RUN_BYTES = 1_500_000
 _LETTER_BYTES = {chr(letter): byte for byte, letter in BYTE_LETTERS.items()}
 _codecs: dict[str, "Codec"] = {}
 
@@ -68,7 +70,7 @@ class Codec:
         special = np.zeros(len(texts), bool)
         for name in self.special:
             special |= pc.match_substring(texts, name).to_numpy(zero_copy_only=False)
-        for i, ids in enumerate(TextEncoder.of(self.path).encode(texts)):
+        for i, ids in enumerate(TextEncoder.of(self.path, RUN_BYTES).encode(texts)):
             yield self.ids(texts[i].as_py()) if special[i] else ids
 
     def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
