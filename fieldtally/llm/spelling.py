@@ -1,10 +1,12 @@
 """Spelling variants: words that differ by one letter, found by walking all words through a trie together.
 
-The trie is a table of edges, level by level. A state (word, rest, node, edits) says that a part of the
-word led to a node after so many edits and that its rest is still to come. Every level joins the states
-with its edges: a state follows its next letter, and one without an edit may also replace, insert or
-delete a letter. An edge with a single word below it ends the walk at once: either that word is one edit
-away or not.
+The trie is a table of edges, level by level. A state (word, rest, node, size) says that a part of the
+word led to a node and that its rest is still to come; its size is 0 before the edit, and afterwards the
+length of the words that it can still reach. Every level joins the states with its edges: a state follows its
+next letter, and one without an edit may also insert a letter or replace one by a later letter (words that are
+shorter or come first find the others, and each pair is then turned round too). An edge has small filters
+of the lengths, the next letters and the rests of the words below it, which end most states early. An edge with
+a single word below it ends the walk at once: either that word is one edit away or not.
 
 Two words one edit apart agree before the edit and after it, so each word begins in the middle: half of its
 letters are taken as they are, forwards in one trie and backwards in another. That keeps the states away from
@@ -30,14 +32,15 @@ TRIE_LETTERS = 48
 # Modulus and base of those hashes.
 PRIME, BASE = (1 << 61) - 1, 1_000_003
 NEAR = "word string, near string, near_n long"
-STATE = "struct<word:string,rest:string,node:string,edits:int,near:string,near_n:bigint>"
+STATE = "struct<word:string,n:bigint,rest:string,node:string,size:int,near:string,near_n:bigint>"
 
 
 def words_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_letters: int = MIN_LETTERS) -> DataFrame:
     """(doc_id, word): each run of Latin letters in the texts, with only A-Z lower-cased; null has none."""
     found = F.regexp_extract_all(F.col(text_col), F.lit(f"[{LETTERS}]{{{min_letters},}}"), F.lit(0))
+    is_ascii = F.octet_length("word") == F.char_length("word")  # these are lower-cased faster
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.explode(found).alias("word")).withColumn(
-        "word", F.translate("word", UPPER, LOWER))
+        "word", F.when(is_ascii, F.lower("word")).otherwise(F.translate("word", UPPER, LOWER)))
 
 
 def count_words(words: DataFrame, min_count: int = 2) -> DataFrame:
@@ -54,42 +57,53 @@ def _from(text: Column, place: int) -> Column:
     return F.substring(text, place, 1 << 30)
 
 
+def _bit(number: Column) -> Column:
+    """One of 64 bits, by the lowest six of a number."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.cast("int"))
+
+
 def _edges(words: DataFrame, out: str) -> None:
-    """Write the edges (node, letter, near, near_n) of each level of the trie.
+    """Write the edges of each level of the trie: node, letter, near, near_n, sizes, next, rests.
 
     ``near`` is the word below the edge if there is just one. A node without a second word is left out. The
-    letter is empty where a word ends. Levels above a word's middle aren't needed for it.
+    letter is empty where a word ends. ``sizes``, ``next`` and ``rests`` have a bit for each length of a word below
+    the edge, for each letter that comes next, and for each rest of a word. Levels above a word's middle aren't
+    needed for it.
     """
     length = F.char_length("word")
     middle = F.floor((length - 2) / 2).cast("int")  # of the shortest word that is one edit away
     at = words.select("word", "n", F.explode(F.sequence(middle + 1, length)).alias("level"))
     edges = at.groupBy("level", F.substring("word", F.lit(1), F.col("level")).alias("node"),
                        F.substring("word", F.col("level") + 1, F.lit(1)).alias("letter")).agg(
-        F.count("*").alias("words"), F.min(F.struct("word", "n")).alias("near"))
-    edge = F.struct("letter", *[F.when(F.col("words") == 1, F.col("near")[c]).alias(name) for c, name in (("word", "near"), ("n", "near_n"))])
+        F.count("*").alias("words"), F.min(F.struct("word", "n")).alias("near"), F.bit_or(_bit(length)).alias("sizes"),
+        F.bit_or(_bit(F.hash(F.substring("word", F.col("level") + 2, F.lit(1))))).alias("next"),
+        F.bit_or(_bit(F.hash(F.substring("word", F.col("level") + 2, length)))).alias("rests"))
+    edge = F.struct("letter", *[F.when(F.col("words") == 1, F.col("near")[c]).alias(name) for c, name in (("word", "near"), ("n", "near_n"))],
+                    "sizes", "next", "rests")
     nodes = edges.groupBy("level", "node").agg(F.collect_list(edge).alias("edges"), F.sum("words").alias("words"))  # an edge per letter
     nodes.filter("words > 1").select("level", "node", F.inline("edges")).write.partitionBy("level").parquet(out)
 
 
 def _step(states: DataFrame, edges: DataFrame) -> DataFrame:
     """The states after one level, and the words found one edit away (``near``)."""
-    letter, rest, edits = F.col("letter"), F.col("rest"), F.col("edits")
-    follows = letter == _first(rest)
-    moved = states.join(edges, "node").filter((edits == 0) | follows)
-    child = F.concat("node", letter)
-    found = F.when(edits == 0, F.levenshtein("word", "near", 1) == 1).otherwise(F.col("near") == F.concat("node", rest))
-
-    def state(when: Column, left: Column, n: int) -> Column:
-        return F.when(when, F.struct("word", left.alias("rest"), child.alias("node"), F.lit(n).alias("edits"),
-                                     F.lit(None).alias("near"), F.lit(None).alias("near_n")).cast(STATE))
-    fresh, on = edits == 0, F.col("near").isNull()
+    letter, rest, near, length = F.col("letter"), F.col("rest"), F.col("near"), F.char_length("word")
+    fresh, follows, on = F.col("size") == 0, F.col("letter") == _first(F.col("rest")), F.col("near").isNull()
+    moved = states.join(edges, "node").filter(fresh | follows)
+    later = (F.char_length(near) > length) | ((F.char_length(near) == length) & (near > F.col("word")))
+    found = F.when(fresh, later & (F.levenshtein("word", "near", 1) == 1)).otherwise(near == F.concat("node", rest))
+    none = F.lit(None)
+
+    def state(when: Column, left: Column, size: Column) -> Column:
+        """A state after its edit, if the edge may lead to a word of this length and rest."""
+        bits = {"sizes": size, "next": F.hash(_first(left)), "rests": F.hash(left)}
+        leads = [F.col(name).bitwiseAND(_bit(number)) != 0 for name, number in bits.items()]
+        return F.when(on & when & leads[0] & leads[1] & leads[2], F.struct("word", "n", left, F.concat("node", letter), size, none, none).cast(STATE))
     after = F.array(
-        F.when(found, F.struct("word", F.lit("").alias("rest"), F.lit("").alias("node"), F.lit(1).alias("edits"), "near", "near_n").cast(STATE)),
-        state(on & fresh & follows, _from(rest, 2), 0),
-        state(on & ~fresh & follows, _from(rest, 2), 1),
-        state(on & fresh & ~follows & (rest != ""), _from(rest, 2), 1),  # replaced
-        state(on & fresh, rest, 1),  # inserted
-        state(on & fresh & (letter == F.substring(rest, 2, 1)), _from(rest, 3), 1))  # deleted
+        F.when(found, F.struct("word", "n", none, none, none, "near", "near_n").cast(STATE)),
+        F.when(on & fresh & follows, F.struct("word", "n", _from(rest, 2), F.concat("node", letter), F.lit(0), none, none).cast(STATE)),
+        state(~fresh, _from(rest, 2), F.col("size")),
+        state(fresh & (letter > _first(rest)) & (rest != ""), _from(rest, 2), length),  # replaced
+        state(fresh, rest, length + 1))  # inserted
     return moved.select(F.inline(F.array_compact(after)))
 
 
@@ -100,24 +114,26 @@ def _near_in_trie(words: DataFrame) -> DataFrame:
     both = words.select(F.concat(F.lit(">"), "word").alias("word"), "n").unionByName(
         words.select(F.concat(F.lit("<"), F.reverse("word")).alias("word"), "n"))
     _edges(both, f"{out}/edges")
-    levels = spark.read.schema("node string, letter string, near string, near_n long, level int").parquet(f"{out}/edges")
+    levels = spark.read.schema("node string, letter string, near string, near_n long, sizes long, next long, rests long, level int").parquet(f"{out}/edges")
     depths = [r["level"] for r in levels.select("level").distinct().collect()]  # at most TRIE_LETTERS
     if not depths:
         return spark.createDataFrame([], NEAR)
     middle = F.floor((F.char_length("word") - 1) / 2).cast("int") + 1
     states, steps = None, []
     for level in range(min(depths), max(depths) + 1):
-        begin = both.filter(middle == level).select("word", _from(F.col("word"), level + 1).alias("rest"), F.substring(
-            "word", 1, level).alias("node"), F.lit(0).alias("edits"))
+        begin = both.filter(middle == level).select("word", "n", _from(F.col("word"), level + 1).alias("rest"), F.substring(
+            "word", 1, level).alias("node"), F.lit(0).alias("size"))
         states = begin if states is None else states.unionByName(begin)
         steps.append(f"{out}/level-{level}")
         _step(states, levels.filter(F.col("level") == level).drop("level")).write.parquet(steps[-1])
-        states = spark.read.parquet(steps[-1]).filter("near is null").select("word", "rest", "node", "edits")
+        states = spark.read.parquet(steps[-1]).filter("near is null").select("word", "n", "rest", "node", "size")
 
     def forward(word: str) -> Column:
         return F.when(_first(F.col(word)) == ">", _from(F.col(word), 2)).otherwise(F.reverse(_from(F.col(word), 2)))
-    return spark.read.parquet(*steps).filter("near is not null").select(
-        forward("word").alias("word"), forward("near").alias("near"), "near_n").distinct()
+    found = spark.read.parquet(*steps).filter("near is not null").select(
+        forward("word").alias("word"), "n", forward("near").alias("near"), "near_n")
+    return found.select(F.inline(F.array(F.struct("word", "near", "near_n"), F.struct(
+        F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n"))))).distinct()
 
 
 def _letter_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
