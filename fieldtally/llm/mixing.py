@@ -25,6 +25,10 @@ BLOCK_WORDS = 20_000
 SHARD_WORDS = 4_000_000
 # Documents that are put in order together.
 ORDERED_ROWS = 10_000
+# The draw takes fewer than 1e9 blocks, so a mix of over 1e13 words has larger ones.
+MAX_BLOCKS = 500_000_000
+# Small tables of at most this many rows are sent to all tasks; beyond, texts are shuffled to meet them.
+BROADCAST_ROWS = 500_000
 
 
 def word_count(text) -> F.Column:
@@ -63,7 +67,6 @@ def shard_quotas(blocks: list[int], shards: int, shard: int, seed: int) -> tuple
     while high - low > 1:
         middle = (low + high) // 2
         first = here.sum() * (middle - low) // (high - low)
-        # marginals holds for any number of blocks
         left = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(here, int(first), method="marginals")
         if shard < middle:
             here, high = left, middle
@@ -79,6 +82,11 @@ def _permuted(rank: np.ndarray, n: int, seed: int) -> np.ndarray:
     return (rank * int(step) + int(rng.integers(n))) % n
 
 
+def _small(table: DataFrame, rows: int) -> DataFrame:
+    """The table of at most so many rows, to be sent to all tasks if that is few enough."""
+    return F.broadcast(table) if rows <= BROADCAST_ROWS else table
+
+
 def mix_sources(docs: DataFrame, weights, total: float | None = None, max_repeats: float = 3.0,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 0,
                 block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS, untaken: bool = False) -> DataFrame:
@@ -96,7 +104,7 @@ def mix_sources(docs: DataFrame, weights, total: float | None = None, max_repeat
     spark = docs.sparkSession
     part_count = docs.count() // ORDERED_ROWS + 1
     text, source = docs[text_col], docs[source_col]
-    order = F.xxhash64(F.lit(seed), docs[id_col])
+    order = F.xxhash64(F.lit(seed), docs[id_col], F.when(docs[id_col].isNull(), text))
     # Under names of their own, the caller's columns can't clash, and Spark drops those that nobody reads.
     own = {f"_own_{i}": c for i, c in enumerate(docs.columns) if c != "mix"}
     rows = docs.select(*[docs[c].alias(name) for name, c in own.items()], source.alias("source"),
@@ -106,6 +114,7 @@ def mix_sources(docs: DataFrame, weights, total: float | None = None, max_repeat
     sizes = {r["source"]: r["n"] for r in part_sizes.groupBy("source").agg(F.sum("part_size").alias("n")).collect()}
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     targets = mix_targets(sizes, weights(names) if callable(weights) else weights, total, max_repeats)
+    block_words = max(block_words, int(sum(targets.values())) // MAX_BLOCKS)
     blocks = [int(np.ceil(targets[s] / block_words)) for s in names]
     shards = max(1, round(sum(targets.values()) / shard_words))
 
@@ -116,7 +125,7 @@ def mix_sources(docs: DataFrame, weights, total: float | None = None, max_repeat
                     if n:
                         own = _permuted(np.arange(before, before + n), blocks[s], seed + s)
                         yield pd.DataFrame({"source_no": s, "block": own, "shard": shard})
-    dealt = spark.range(shards).mapInPandas(deal, "source_no int, block long, shard long")
+    dealt = _small(spark.range(shards).mapInPandas(deal, "source_no int, block long, shard long"), sum(blocks))
     of_source = spark.createDataFrame(
         [(i, s, int(sizes[s]), float(targets[s])) for i, s in enumerate(names)],
         "source_no int, name string, source_size long, target double")
@@ -126,7 +135,7 @@ def mix_sources(docs: DataFrame, weights, total: float | None = None, max_repeat
         "source_no", "source_size", "target", F.col("part").alias("of_part"), "part_begin",
         F.col("source").alias("of_source"))
     before = Window.partitionBy("of_source", "of_part").orderBy("order", "size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = rows.join(part_begins, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("part") == F.col("of_part")))
+    placed = rows.join(_small(part_begins, part_count * len(names)), F.col("source").eqNullSafe(F.col("of_source")) & (F.col("part") == F.col("of_part")))
     begin = F.col("part_begin") + F.coalesce(F.sum("size").over(before), F.lit(0))
     wanted = F.round("target").cast("long")
     times = F.when(F.col("size") > 0, F.ceil((wanted - F.col("begin")) / F.col("source_size"))).otherwise(0).cast("int")

@@ -1,8 +1,8 @@
 """Token totals by source, language and tokenizer version, kept up to date by signed changes.
 
 Adding a document adds its count, deleting it subtracts the count, and a revision does both. Each
-batch of changes is summed and committed once: its sums are written to a folder of their own, and a
-marker that can be created only once names that folder. A batch that failed half-way leaves no marker
+batch of changes is summed and committed once: its sums are written to a folder of their own, and then an empty
+file of the same name commits them in one step. A batch that failed half-way leaves no such file
 and is simply run again; one that is run again after its commit changes nothing. Totals are the sums
 over all committed batches.
 """
@@ -44,29 +44,27 @@ def commit_batch(changes: DataFrame, store: str, batch: str) -> bool:
     must be fit for a file name.
     """
     spark = changes.sparkSession
-    marker = f"{store}/commits/{batch}"
-    files, path = _file_system(spark, marker)
-    if files.exists(path):
+    if batch in _committed(spark, store):
         return False
-    folder = f"{store}/sums/{batch}-{uuid.uuid4().hex}"
+    name = f"{batch}.{uuid.uuid4().hex}"
     sign = F.col("sign").cast("long")
     changes.groupBy(*KEYS).agg(F.sum(sign).alias("n_docs"), F.sum(sign * F.col("n_tokens")).alias("n_tokens")
-                               ).write.parquet(folder)
-    try:
-        stream = files.create(path, False)  # fails if another run was faster
-    except Exception:
-        if files.exists(path):
-            return False
-        raise
-    stream.write(bytearray(folder.encode()))
-    stream.close()
+                               ).write.parquet(f"{store}/sums/{name}")
+    files, marker = _file_system(spark, f"{store}/commits/{name}")
+    files.create(marker, False).close()
     return True
 
 
+def _committed(spark: SparkSession, store: str) -> dict[str, str]:
+    """The folder with the sums of each committed batch; the first by name if two runs committed it at once."""
+    files, path = _file_system(spark, f"{store}/commits")
+    names = sorted(f.getPath().getName() for f in files.listStatus(path)) if files.exists(path) else []
+    return {name.rpartition(".")[0]: f"{store}/sums/{name}" for name in reversed(names) if not name.startswith(".")}
+
+
 def token_totals(spark: SparkSession, store: str) -> DataFrame:
     """(source, lang, version, n_docs, n_tokens) over all committed batches; groups that hold nothing are left out."""
-    files, path = _file_system(spark, f"{store}/commits")
-    folders = [r["value"] for r in spark.read.text(f"{store}/commits").collect()] if files.exists(path) else []
+    folders = list(_committed(spark, store).values())
     schema = "source string, lang string, version string, n_docs long, n_tokens long"
     sums = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
     return sums.groupBy(*KEYS).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens")

@@ -205,6 +205,24 @@ def test_token_totals(spark, docs):
     assert {(r.source, r.lang): r.n_tokens for r in rollups.token_totals(spark, store).collect()} == dict(want)
 
 
+def test_a_batch_that_stopped_before_its_commit_is_run_again(spark, docs, monkeypatch):
+    store = run_dir(spark, "stopped")
+    changes = docs.selectExpr("source", "lang", "'v1' as version", "1L as n_tokens", "1 as sign")
+    open_files = rollups._file_system
+
+    def stop(spark, path):
+        if "/commits/" in path:
+            raise RuntimeError("stopped")
+        return open_files(spark, path)
+    with monkeypatch.context() as m:
+        m.setattr(rollups, "_file_system", stop)
+        with pytest.raises(RuntimeError):
+            rollups.commit_batch(changes, store, "first")
+    assert rollups.token_totals(spark, store).count() == 0
+    assert rollups.commit_batch(changes, store, "first") and not rollups.commit_batch(changes, store, "first")
+    assert rollups.token_totals(spark, store).groupBy().sum("n_tokens").first()[0] == len(TEXTS)
+
+
 def test_toxicity_on_unseen_documents(spark, empty):
     rng = np.random.default_rng(3)
     rows = []

@@ -42,3 +42,15 @@ def test_stages_without_documents(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "") if "text" in docs.columns else docs
         assert docs.count() == 0
+
+
+def test_rows_read_from_files(spark, tmp_path):
+    """Rows without ids, in columns whose names the stages use themselves, are told apart by their place."""
+    rows = [(None, _text(i // 2), "en", "a", 0, -1) for i in range(40)] + [(None, "too short", "en", "a", 0, -1)]
+    spark.createDataFrame(rows, f"{SCHEMA}, _row long").repartition(3).write.parquet(f"{tmp_path}/documents")
+    docs = spark.read.parquet(f"{tmp_path}/documents")
+    passed = corpus_pipeline.quality(spark, docs, "")
+    assert passed.columns == docs.columns and passed.count() == 40
+    passed.write.parquet(f"{tmp_path}/passed")
+    left = corpus_pipeline.near_copies(spark, spark.read.parquet(f"{tmp_path}/passed"), "").collect()
+    assert sorted(r.text for r in left) == sorted(_text(i) for i in range(20)) and {r["_row"] for r in left} == {-1}
