@@ -17,36 +17,51 @@ from fieldtally.llm.quality import judge
 from fieldtally.llm.secrets import mask_secrets
 from fieldtally.llm.simhash import near_duplicates
 from fieldtally.llm.tokenize import tokenizer_path
-from fieldtally.session import run_dir
+from fieldtally.session import checkpointed, run_dir
 
-ROW = "_row"
+# As many row keys may be sent to all tasks; beyond, the documents are shuffled to meet them.
+BROADCAST_KEYS = 1_000_000
 
 
-def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a key of each row's own, as ids may be null or repeated.
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a key of each row's own, as ids may be null or repeated, and the name of its column.
 
-    They are written and read again, since keys would change if the rows were computed anew.
+    Rows read straight from files are known by their file and place. Others are written and read again first,
+    since they might come in another order when they are computed anew.
     """
-    out = run_dir(spark, "keyed-documents")
-    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(out)
-    return spark.read.parquet(out)
+    key = "_row"
+    while key in map(str.lower, docs.columns):
+        key += "_"
+    if docs._jdf.queryExecution().analyzed().nodeName() != "LogicalRelation" or "_metadata" in docs.columns:
+        out = run_dir(spark, "keyed-documents")
+        docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(out)
+        return spark.read.parquet(out), key
+    paths = sorted(r[0] for r in docs.select("_metadata.file_path").distinct().collect())  # one for each file
+    files = spark.createDataFrame(list(enumerate(paths)), f"`{key}file` long, `{key}path` string")
+    place = F.shiftleft(f"{key}file", 40) + F.col("_metadata.row_index")
+    return docs.join(F.broadcast(files), F.col("_metadata.file_path") == F.col(f"{key}path")).select(
+        *[docs[c] for c in docs.columns], place.alias(key)), key
+
+
+def without(docs: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The documents but for those with one of the keys."""
+    keys = checkpointed(keys, docs.sparkSession)
+    return docs.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, key, "left_anti").drop(key)
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
-    keyed = with_row_keys(spark, docs)
-    rejected = judge(keyed, id_col=ROW).filter("not kept").select(F.col("doc_id").alias(ROW))
-    return keyed.join(rejected, ROW, "left_anti").select(docs.columns)
+    keyed, key = with_row_keys(spark, docs)
+    return without(keyed, judge(keyed, id_col=key).filter("not kept").select(F.col("doc_id").alias(key)), key)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of each group of near-duplicates: one with the smallest id, or with none if no row has an id."""
-    keyed = with_row_keys(spark, docs)
-    groups = near_duplicates(keyed, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias(ROW)
-    kept = groups.join(keyed.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first)
-    copies = groups.join(kept.select(ROW), ROW, "left_anti").select(ROW)
-    return keyed.join(copies, ROW, "left_anti").select(docs.columns)
+    keyed, key = with_row_keys(spark, docs)
+    groups = near_duplicates(keyed, id_col=key).select(F.col("doc_id").alias(key), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key))[key].alias(key)
+    kept = groups.join(keyed.select(key, "doc_id"), key).groupBy("component_id").agg(first)
+    return without(keyed, groups.join(kept.select(key), key, "left_anti").select(key), key)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
