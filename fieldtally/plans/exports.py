@@ -1,177 +1,181 @@
-"""Writing cleaned outputs: one workbook per sheet, report tables, and the report store.
+"""Writing cleaned outputs: one workbook per file, report tables, and the report store.
 
-Workbooks are encoded on executors, one sheet's report per group of a
-grouped-map job, and written straight into the output folder; only a
-listing of what was written comes back. Tables are written partitioned by
-batch with dynamic partition overwrite, so rerunning a batch replaces its
-outputs and leaves other batches alone.
+A workbook's lines are built as rows of cells by Spark and written by the tasks; the files move to their places
+once all are written. A run of batches writes everything into folders of its own and then becomes the current
+run of its batches in a single step, so readers see either all of its outputs or none, and nothing of the
+run before.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.plans.workspace import Workspace
-from fieldtally.session import path_exists, shared_dir
+from fieldtally.session import checkpointed, path_exists, shared_dir
+from fieldtally.sources.files import file_name
+from fieldtally.sources.sheet_files import write_sheet_files
 
 COVER_TABS = ("Cover Proportion", "Cover Percent")
 DENSITY_TAB = "Species Totals Wide"
+COVER_HEADINGS = (["YEAR", "BLOCK", "PLOT", "FIRE", "RODENTS"], ["TOTAL_HITS", "ROW_SUM"])
+DENSITY_HEADINGS = ["DATE", "BLOCK", "PLOT", "FIRE", "RODENTS"]
 
-_COVER_LISTING = "sheet_id long, output_name string, tab_no int, tab string, n_rows long, n_columns long"
-_DENSITY_LISTING = "sheet_id long, output_name string, tab string, n_rows long, n_columns long"
-
-
-def _num(v):
-    """Plain Python number for a cell (integers stay integers)."""
-    if v is None or (isinstance(v, float) and pd.isna(v)):
-        return None
-    if isinstance(v, float) and v.is_integer() and abs(v) < 2 ** 53:
-        return v
-    return v.item() if hasattr(v, "item") else v
-
-
-def _stamp_cell(text):
-    """Year and date stamps that are integer text are written as numbers."""
-    if text is not None and text.lstrip("-").isdigit() and len(text) < 16:
-        return int(text)
-    return text
-
-
-def _write(path: str, data: bytes) -> None:
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    tmp = f"{path}.{uuid.uuid4().hex}.part"
-    with open(tmp, "wb") as fh:
-        fh.write(data)
-    os.replace(tmp, path)
-
-
-def _cover_workbook(out_dir: str):
-    from fieldtally.sources.workbook import write_workbook
-
-    def encode(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["position", "hit"])
-        sheet_id = int(pdf["sheet_id"].iloc[0])
-        name = pdf["output_name"].iloc[0]
-        folder = pdf["folder"].iloc[0]
-        labels = sorted(pdf["hit"].unique())
-        cells = pdf.groupby("position", sort=True)
-        header = ["YEAR", "BLOCK", "PLOT", "FIRE", "RODENTS", *labels, "TOTAL_HITS", "ROW_SUM"]
-        tabs = []
-        for tab, col, scale in ((COVER_TABS[0], "proportion", 1.0), (COVER_TABS[1], "percent", 100.0)):
-            rows = []
-            for _, g in cells:
-                first = g.iloc[0]
-                by_label = dict(zip(g["hit"], g[col]))
-                rows.append([_stamp_cell(first["year"]), int(first["block"]), first["plot"], first["fire"],
-                             first["rodents"], *[_num(by_label.get(lab, 0.0)) for lab in labels],
-                             int(first["total_hits"]), _num(first["row_sum"] * scale)])
-            tabs.append((tab, header, rows))
-        _write(os.path.join(out_dir, folder, name), write_workbook(tabs))
-        n_rows = len(tabs[0][2])
-        return pd.DataFrame({"sheet_id": [sheet_id] * 2, "output_name": [name] * 2, "tab_no": [1, 2],
-                             "tab": list(COVER_TABS), "n_rows": [n_rows] * 2, "n_columns": [len(header)] * 2})
-
-    return encode
-
-
-def _density_workbook(out_dir: str):
-    from fieldtally.sources.workbook import write_workbook
-
-    def encode(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("position")
-        sheet_id = int(pdf["sheet_id"].iloc[0])
-        name = pdf["output_name"].iloc[0]
-        folder = pdf["folder"].iloc[0]
-        labels = sorted(x for x in pdf["species"].dropna().unique())
-        integral = {}
-        for lab in labels:
-            vals = pdf.loc[pdf["species"] == lab, "total_count"]
-            integral[lab] = bool(all(pd.notna(v) and float(v).is_integer() for v in vals))
-        header = ["DATE", "BLOCK", "PLOT", "FIRE", "RODENTS", *labels]
-        rows = []
-        for _, g in pdf.groupby("position", sort=True):
-            first = g.iloc[0]
-            by_label = dict(zip(g["species"], g["total_count"]))
-            vals = []
-            for lab in labels:
-                v = float(by_label.get(lab, 0.0) or 0.0)
-                vals.append(int(v) if integral[lab] else v)
-            rows.append([_stamp_cell(first["date"]), _stamp_cell(first["block"]), first["plot"],
-                         first["fire"], first["rodents"], *vals])
-        _write(os.path.join(out_dir, folder, name), write_workbook([(DENSITY_TAB, header, rows)]))
-        return pd.DataFrame({"sheet_id": [sheet_id], "output_name": [name], "tab": [DENSITY_TAB],
-                             "n_rows": [len(rows)], "n_columns": [len(header)]})
-
-    return encode
-
-
-def _names(ws: Workspace, run: str) -> DataFrame:
-    """sheet_id -> output name and the batch folder its workbook goes to."""
-    return (ws.output_manifest.join(ws.chosen.select("file_id", "sheet_id"), "file_id")
-            .select("sheet_id", "output_name",
-                    F.concat(F.lit("batch_id="), F.col("batch_id").cast("string"), F.lit(f"/run={run}")).alias("folder")))
-
-
-def export_cover(ws: Workspace, out_dir: str, run: str | None = None) -> DataFrame:
-    """Write one cover workbook per reported sheet; returns the tabs written (lazy)."""
-    run = run or uuid.uuid4().hex[:12]
-    rep = ws.cover_report.join(ws.cover_order, ["sheet_id", "block", "plot"]).join(_names(ws, run), "sheet_id")
-    return rep.groupBy("sheet_id").applyInPandas(_cover_workbook(out_dir), _COVER_LISTING)
-
-
-def export_density(ws: Workspace, out_dir: str, run: str | None = None) -> DataFrame:
-    """Write one density workbook per density sheet passing its checks; returns the tabs written (lazy)."""
-    run = run or uuid.uuid4().hex[:12]
-    d = ws.design
-    grid = ws.density_order.join(ws.density_date, "sheet_id", "left")
-    rep = ws.density_report.select("sheet_id", "block", "plot", "species", "total_count")
-    full = (grid.join(rep, ["sheet_id", "block", "plot"], "left")
-            .withColumn("fire", d.fire_of(F.col("plot"))).withColumn("rodents", d.rodents_of(F.col("plot")))
-            .join(_names(ws, run), "sheet_id"))
-    return full.groupBy("sheet_id").applyInPandas(_density_workbook(out_dir), _DENSITY_LISTING)
-
-
-def _overwrite_by_batch(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+
+# ---- workbooks ------------------------------------------------------------------------------
+
+def _cell(text: Column | None = None, number: Column | None = None) -> Column:
+    none = F.lit(None)
+    return F.struct((none if text is None else text).cast("string").alias("text"),
+                    (none if number is None else number).cast("double").alias("number"))
+
+
+def _stamp(text: Column) -> Column:
+    """Whole numbers are written as numbers, up to the 15 digits that a spreadsheet keeps; all else as text."""
+    whole = text.rlike("^-?[0-9]{1,15}$")
+    return _cell(F.when(~whole, text), F.when(whole, text))
+
+
+def _headings(names: list[str]) -> Column:
+    return F.array(*[_cell(F.lit(n)) for n in names]) if names else F.array().cast("array<struct<text:string,number:double>>")
+
+
+def cover_lines(ws: Workspace) -> DataFrame:
+    """The lines of every cover workbook: sheet_id, tab_no, tab, line (0: headings), cells.
+
+    Both tabs have a column for each hit. A sheet without usable points has only the fixed headings.
+    """
+    before, after = map(_headings, COVER_HEADINGS)
+    keys = ["sheet_id", "block", "plot", "year", "fire", "rodents", "total_hits", "row_sum"]
+    # The report is a full grid, so every row has all of its sheet's hits.
+    wide = ws.cover_report.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("hit", "proportion", "percent"))).alias("hits"))
+    wide = wide.join(ws.cover_order, ["sheet_id", "block", "plot"])
+    fixed = F.array(_stamp(F.col("year")), _cell(number=F.col("block")), *[_cell(F.col(c)) for c in ("plot", "fire", "rodents")])
+
+    def tab(i: int, value: str, scale: float) -> Column:
+        cells = F.concat(fixed, F.transform("hits", lambda h: _cell(number=h[value])),
+                         F.array(_cell(number=F.col("total_hits")), _cell(number=F.col("row_sum") * scale)))
+        return F.struct(F.lit(i + 1).alias("tab_no"), F.lit(COVER_TABS[i]).alias("tab"), cells.alias("cells"))
+    rows = wide.select("sheet_id", F.col("position").alias("line"), F.inline(F.array(tab(0, "proportion", 1.0), tab(1, "percent", 100.0))))
+    tabs = F.inline(F.array(*[F.struct(F.lit(i + 1).alias("tab_no"), F.lit(name).alias("tab")) for i, name in enumerate(COVER_TABS)]))
+    heads = wide.filter("position = 1").select("sheet_id", F.lit(0).alias("line"), F.concat(
+        before, F.transform("hits", lambda h: _cell(h["hit"])), after).alias("cells"))
+    empty = ws.cover_valid_sheets.join(ws.point_counts.select("sheet_id"), "sheet_id", "left_anti").select(
+        "sheet_id", F.lit(0).alias("line"), F.concat(before, after).alias("cells"))
+    return rows.unionByName(heads.unionByName(empty).select("*", tabs))
+
+
+def density_lines(ws: Workspace) -> DataFrame:
+    """The lines of every density workbook: sheet_id, tab_no, tab, line (0: headings), cells.
+
+    A sheet without usable rows has the rows of its default blocks, but no species.
+    """
+    keys, design = ["sheet_id", "block", "plot"], ws.design
+    totals = ws.density_report.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("species", "total_count"))).alias("totals"))
+    wide = (ws.density_order.join(totals, keys, "left").join(ws.density_date, "sheet_id", "left")
+            .withColumn("totals", F.coalesce("totals", F.array().cast(totals.schema["totals"].dataType))))
+    fixed = F.array(*map(_stamp, (F.col("date"), F.col("block"))), *map(_cell, (
+        F.col("plot"), design.fire_of(F.col("plot")), design.rodents_of(F.col("plot")))))
+    rows = wide.select("sheet_id", F.col("position").alias("line"), F.concat(
+        fixed, F.transform("totals", lambda t: _cell(number=t["total_count"]))).alias("cells"))
+    heads = wide.filter("position = 1").select("sheet_id", F.lit(0).alias("line"), F.concat(
+        _headings(DENSITY_HEADINGS), F.transform("totals", lambda t: _cell(t["species"]))).alias("cells"))
+    return rows.unionByName(heads).select("*", F.lit(1).alias("tab_no"), F.lit(DENSITY_TAB).alias("tab"))
+
+
+def workbook_paths(ws: Workspace) -> DataFrame:
+    """(sheet_id, output_name, path): where the workbook of each successful file belongs, by batch."""
+    folder = F.concat(F.lit("batch_id="), F.col("batch_id").cast("string"), F.lit("/"))
+    return ws.output_manifest.join(ws.chosen.select("file_id", "sheet_id"), "file_id").select(
+        "sheet_id", "output_name", F.concat(folder, file_name(F.col("output_name"))).alias("path"))
+
+
+def write_workbooks(ws: Workspace, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write the workbooks of these lines under ``out_dir``.
+
+    Returns a row for each tab: sheet_id, output_name, tab_no, tab, n_rows (without headings), n_columns.
+    """
+    lines = checkpointed(lines.join(workbook_paths(ws), "sheet_id"), lines.sparkSession)
+    write_sheet_files(lines, out_dir)
+    return lines.groupBy("sheet_id", "output_name", "tab_no", "tab").agg(
+        F.sum((F.col("line") > 0).cast("long")).alias("n_rows"), F.max(F.size("cells")).cast("long").alias("n_columns"))
+
+
+def export_cover(ws: Workspace, out_dir: str) -> DataFrame:
+    """Write one workbook per valid cover sheet; returns the tabs written that have rows."""
+    return write_workbooks(ws, cover_lines(ws), out_dir).filter("n_rows > 0")
+
+
+def export_density(ws: Workspace, out_dir: str) -> DataFrame:
+    """Write one workbook per valid density sheet; returns the tabs written."""
+    return write_workbooks(ws, density_lines(ws), out_dir).drop("tab_no")
+
+
+# ---- runs of batches --------------------------------------------------------------------------
+
+def _commits(spark: SparkSession, out_dir: str) -> list[tuple[int, str]]:
+    """(number, run) of all finished runs, in order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/_commits")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
+    return sorted((int(number), run) for number, _, run in (n.partition("-") for n in names if n[0].isdigit()))
 
 
 def run_batches(spark: SparkSession, ws: Workspace, out_dir: str) -> DataFrame:
-    """Run every batch of ``ws`` and write reports, issues, manifest, status and workbooks.
+    """Run every batch of ``ws`` and write its reports, issues, manifest, status and workbooks.
 
-    Returns the per-file status table. Reruns replace a batch's tables;
-    workbooks go to a fresh run folder that the written manifest names.
+    The tables can be read with ``read_current``, which also is what is returned for the status of each
+    file. A run replaces all earlier outputs of its batches, and leaves other batches alone; one that stops early
+    changes nothing.
     """
-    run = uuid.uuid4().hex[:12]
-    batch_of = ws.chosen.select("sheet_id", "batch_id")
-    ok = ws.batch_status.filter(F.col("status") == "ok").select("sheet_id")
-    cover = ws.cover_report.join(ok, "sheet_id", "left_semi").join(batch_of, "sheet_id")
-    dens = ws.density_report.join(ok, "sheet_id", "left_semi").join(batch_of, "sheet_id")
-    _overwrite_by_batch(cover, f"{out_dir}/cover_report")
-    _overwrite_by_batch(dens, f"{out_dir}/density_report")
-    issues = ws.issues.join(ws.routing.select("file_id", "batch_id"), "file_id")
-    _overwrite_by_batch(issues, f"{out_dir}/issues_log")
-    manifest = ws.output_manifest.withColumn(
-        "path", F.concat(F.lit("workbooks/batch_id="), F.col("batch_id").cast("string"),
-                         F.lit(f"/run={run}/"), F.col("output_name")))
-    _overwrite_by_batch(manifest, f"{out_dir}/output_manifest")
-    listing = export_cover(ws, f"{out_dir}/workbooks", run).select("sheet_id", "output_name", "tab", "n_rows", "n_columns") \
-        .unionByName(export_density(ws, f"{out_dir}/workbooks", run))
-    _overwrite_by_batch(listing.join(batch_of, "sheet_id"), f"{out_dir}/workbook_tabs")
-    status = ws.batch_status
-    _overwrite_by_batch(status, f"{out_dir}/batch_reports")
-    return spark.read.parquet(f"{out_dir}/batch_reports")
+    run = f"r{uuid.uuid4().hex}"
+    batch_of = ws.routing.select("file_id", "sheet_id", "batch_id")
+    of_sheet = batch_of.select("sheet_id", "batch_id").filter("sheet_id is not null")
+    workbooks = f"{out_dir}/workbooks/run={run}"
+    tabs = write_workbooks(ws, cover_lines(ws).unionByName(density_lines(ws)), workbooks)
+    paths = workbook_paths(ws).select("sheet_id", F.concat(F.lit(f"workbooks/run={run}/"), "path").alias("path"))
+    manifest = ws.output_manifest.join(batch_of.select("file_id", "sheet_id"), "file_id").join(paths, "sheet_id").drop("sheet_id")
+    ok = ws.output_manifest.select("file_id").join(batch_of, "file_id").select("sheet_id")
+    outputs = {
+        "cover_report": ws.cover_report.join(ok, "sheet_id", "left_semi").join(of_sheet, "sheet_id"),
+        "density_report": ws.density_report.join(ok, "sheet_id", "left_semi").join(of_sheet, "sheet_id"),
+        "issues_log": ws.issues.join(batch_of.select("file_id", "batch_id"), "file_id"),
+        "output_manifest": manifest,
+        "workbook_tabs": tabs.join(of_sheet, "sheet_id"),
+        "batch_reports": ws.batch_status,
+        "batches": ws.tables.batches.select("batch_id"),
+    }
+    for name, table in outputs.items():
+        # Sorted by batch, so that reading one batch skips most of the rest.
+        table.repartitionByRange("batch_id").sortWithinPartitions("batch_id").write.parquet(f"{out_dir}/{name}/run={run}")
+    number = max((n for n, _ in _commits(spark, out_dir)), default=0) + 1
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/_commits/{number:012d}-{run}")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
+    return read_current(spark, out_dir, "batch_reports")
+
+
+def read_current(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """An output table of ``run_batches``, with the rows of each batch's latest finished run."""
+    commits = _commits(spark, out_dir)
+
+    def read(name: str) -> DataFrame:
+        paths = [f"{out_dir}/{name}/run={run}" for _, run in commits]
+        return spark.read.option("basePath", f"{out_dir}/{name}").parquet(*paths)
+    numbers = spark.createDataFrame(commits, "number long, run string")
+    latest = read("batches").join(F.broadcast(numbers), "run").groupBy("batch_id").agg(F.max(F.struct("number", "run"))["run"].alias("run"))
+    rows = read(table)
+    return rows.join(latest, ["batch_id", "run"], "left_semi").select([c for c in rows.columns if c != "run"])
 
 
 # ---- report store -------------------------------------------------------------------------
 
 def store_rows(ws: Workspace) -> DataFrame:
-    """Report rows of every successful file, keyed by output name, with the file's upload time."""
+    """Report rows of every successful file, keyed by output name, with the file's upload time.
+
+    A file whose report has no rows gives one row without a label, so that it still replaces older files.
+    """
     files = (ws.output_manifest.select("file_id", "output_name_base")
              .join(ws.chosen.select("file_id", "sheet_id", "mode"), "file_id")
              .join(ws.tables.uploads.select("file_id", "uploaded_at"), "file_id"))
@@ -180,7 +184,7 @@ def store_rows(ws: Workspace) -> DataFrame:
                                    F.col("hit").alias("label"), F.col("proportion").alias("value"))
     dens = ws.density_report.select("sheet_id", F.lit("density").alias("kind"), F.col("date").alias("stamp"),
                                     "block", "plot", F.col("species").alias("label"), F.col("total_count").alias("value"))
-    return files.join(cover.unionByName(dens), "sheet_id").select(
+    return files.join(cover.unionByName(dens), "sheet_id", "left").select(
         "output_name_base", "file_id", "uploaded_at", "kind", "stamp", "block", "plot", "label", "value")
 
 

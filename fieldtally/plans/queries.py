@@ -214,8 +214,8 @@ def output_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-upload outcome of running every batch."""
-    return workspace(spark, folder).batch_status
+    """Run every batch, write all its outputs under the shared folder, and list each upload's outcome."""
+    return exports.run_batches(spark, workspace(spark, folder), run_dir(spark, "batch-runs"))
 
 
 def output_name_clashes(spark: SparkSession, folder: str) -> DataFrame:
@@ -443,7 +443,8 @@ def export_density(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_store_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The report store: per output name, the report of its newest successful upload."""
-    return exports.latest_reports(exports.store_rows(workspace(spark, folder))).drop("uploaded_at")
+    latest = exports.latest_reports(exports.store_rows(workspace(spark, folder)))
+    return latest.filter("label is not null").drop("uploaded_at")
 
 
 # ---- streams ------------------------------------------------------------------------------

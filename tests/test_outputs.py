@@ -3,42 +3,84 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from fieldtally.plans import exports
 from fieldtally.plans.workspace import Workspace
+from fieldtally.sources.sheet_files import write_sheet_files
 from fieldtally.sources.tables import read_upload_tables
 from fieldtally.sources.workbook import read_workbook
+from sheet_builder import make_tables
 
 
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+def _tabs(path):
+    with open(path, "rb") as file:
+        return read_workbook(file.read())
+
+
 def test_run_batches_writes_and_reruns_replace(spark, data_dir):
     tables = read_upload_tables(spark, os.path.join(data_dir, "sf0.001"))
     batch = [r.batch_id for r in tables.uploads.groupBy("batch_id").count().orderBy(F.desc("count")).limit(1).collect()]
     out = tempfile.mkdtemp(prefix="batch-out-")
-    ws = Workspace(tables.filter_batches(batch))
-    first = _rows(exports.run_batches(spark, ws, out))
-    cover_once = _rows(spark.read.parquet(f"{out}/cover_report"))
-    exports.run_batches(spark, Workspace(tables.filter_batches(batch)), out)
-    assert _rows(spark.read.parquet(f"{out}/batch_reports")) == first
-    assert _rows(spark.read.parquet(f"{out}/cover_report")) == cover_once
-    manifest = spark.read.parquet(f"{out}/output_manifest").collect()
+    first = _rows(exports.run_batches(spark, Workspace(tables.filter_batches(batch)), f"file:{out}"))
+    cover_once = _rows(exports.read_current(spark, out, "cover_report"))
+    exports.run_batches(spark, Workspace(tables.filter_batches(batch)), f"file:{out}")
+    assert _rows(exports.read_current(spark, out, "batch_reports")) == first
+    assert _rows(exports.read_current(spark, out, "cover_report")) == cover_once
+    manifest = exports.read_current(spark, out, "output_manifest").collect()
+    assert {m.file_id for m in manifest} == {r[0] for r in first if "ok" in r}
     for m in manifest:
-        assert os.path.exists(os.path.join(out, m.path)) or not os.path.exists(os.path.dirname(os.path.join(out, m.path)))
-    written = [m for m in manifest if os.path.exists(os.path.join(out, m.path))]
-    assert written
-    for m in written:
-        with open(os.path.join(out, m.path), "rb") as fh:
-            tabs = read_workbook(fh.read())
-        names = [t[0] for t in tabs]
-        assert names in (["Cover Proportion", "Cover Percent"], ["Species Totals Wide"])
+        tabs = _tabs(os.path.join(out, m.path))
+        assert [t[0] for t in tabs] in (["Cover Proportion", "Cover Percent"], ["Species Totals Wide"])
         header = tabs[0][1][0]
         assert header[:5] in (["YEAR", "BLOCK", "PLOT", "FIRE", "RODENTS"], ["DATE", "BLOCK", "PLOT", "FIRE", "RODENTS"])
 
 
+COVER = {"mode": "Cover Data", "headers": ["Block", "Plot", "Basal", "1st Foliar", "Year"]}
+DENSITY = {"mode": "Density Data", "headers": ["Block", "Plot", "Species", "1", "2", "Date"]}
+
+
+def test_workbooks_and_a_file_that_turns_bad(spark, tmp_path):
+    """Made-up sheets: names that point out of the folder, a sheet without points, and a later run without a column."""
+    files = [COVER | {"name": "../../a/b.csv", "rows": [["2", "BN", "L", "ABCD", "2023"], ["2", "BN", "S", None, "2023"]]},
+             COVER | {"name": "none.csv", "rows": [["x", "BN", "L", "ABCD", "2023"]]},
+             DENSITY | {"name": "d.csv", "rows": [["1", "US", "Zea", "2", "0.5", "May 3"], ["B2", "BN", "inf", "1", None, None], ["B2", "BN", "Abc", "inf", None, None]]},
+             DENSITY | {"name": "e.csv", "rows": [["1", "XX", "Zea", "2", "3", "7"]]}]
+    out = f"{tmp_path}/out"
+    assert {r.status for r in exports.run_batches(spark, Workspace(make_tables(spark, files)), out).collect()} == {"ok"}
+    books = {r.file_id: _tabs(f"{out}/{r.path}") for r in exports.read_current(spark, out, "output_manifest").collect()}
+    assert os.listdir(tmp_path) == ["out"]
+    share, percent = books[1]
+    assert share[1][:2] == [["YEAR", "BLOCK", "PLOT", "FIRE", "RODENTS", "ABCD", "S", "TOTAL_HITS", "ROW_SUM"],
+                            ["2023", "2", "BN", "Burned", "Excluded", "0.5", "0.5", "2", "1"]]
+    assert percent[1][1:3] == [["2023", "2", "BN", "Burned", "Excluded", "50", "50", "2", "100"], ["2023", "2", "BS", "Burned", "Present", "0", "0", "0", "0"]]
+    assert [rows for _, rows in books[2]] == [[["YEAR", "BLOCK", "PLOT", "FIRE", "RODENTS", "TOTAL_HITS", "ROW_SUM"]]] * 2
+    (_, rows), = books[3]
+    assert rows[0] == ["DATE", "BLOCK", "PLOT", "FIRE", "RODENTS", "Abc", "Zea", "inf"] and len(rows) == 25
+    assert rows[6] == ["May 3", "B2", "BN", "Burned", "Excluded", "inf", "0", "1"]
+    assert len(books[4][0][1]) == 21 and {len(r) for r in books[4][0][1]} == {5}
+    files[0] = files[0] | {"headers": ["Block", "Plot", "Other", "1st Foliar", "Year"]}
+    exports.run_batches(spark, Workspace(make_tables(spark, files).filter_batches([1])), out)
+    assert {r.file_id: r.status for r in exports.read_current(spark, out, "batch_reports").collect()} == {1: "error", 2: "ok", 3: "ok", 4: "ok"}
+    assert {r.file_id for r in exports.read_current(spark, out, "output_manifest").collect()} == {2, 3, 4}
+    assert exports.read_current(spark, out, "cover_report").count() == 0
+
+
+def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
+    lines = spark.range(8).selectExpr("concat(id, '.xlsx') as path", "1 as tab_no", "'Data' as tab", "0 as line",
+                                      "array(named_struct('text', if(id = 5, raise_error('made up'), 'x'))) as cells")
+    with pytest.raises(Exception, match="made up"):
+        write_sheet_files(lines, str(tmp_path))
+    assert os.listdir(tmp_path) == []
+    write_sheet_files(lines.filter("id != 5"), str(tmp_path))
+    assert len(os.listdir(tmp_path)) == 7 and _tabs(tmp_path / "3.xlsx") == [("Data", [["x"]])]
+
+
 def test_export_tabs_match_report_shape(spark, data_dir):
     ws = Workspace(read_upload_tables(spark, os.path.join(data_dir, "sf0.001")))
     listing = {(r.sheet_id, r.tab_no): r for r in exports.export_cover(ws, tempfile.mkdtemp(prefix="wb-")).collect()}
