@@ -17,6 +17,8 @@ from fieldtally.plans.workspace import Workspace
 from fieldtally.session import checkpointed, path_exists, shared_dir
 from fieldtally.sources.files import file_name
 from fieldtally.sources.sheet_files import write_sheet_files
+from fieldtally.sources.uploads_folder import decode_uploads
+from fieldtally.sources.workbook import decode_workbooks
 
 COVER_TABS = ("Cover Proportion", "Cover Percent")
 DENSITY_TAB = "Species Totals Wide"
@@ -39,7 +41,7 @@ def _stamp(text: Column) -> Column:
 
 
 def _headings(names: list[str]) -> Column:
-    return F.array(*[_cell(F.lit(n)) for n in names]) if names else F.array().cast("array<struct<text:string,number:double>>")
+    return F.array(*[_cell(F.lit(n)) for n in names])
 
 
 def cover_lines(ws: Workspace) -> DataFrame:
@@ -53,18 +55,23 @@ def cover_lines(ws: Workspace) -> DataFrame:
     wide = ws.cover_report.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("hit", "proportion", "percent"))).alias("hits"))
     wide = wide.join(ws.cover_order, ["sheet_id", "block", "plot"])
     fixed = F.array(_stamp(F.col("year")), _cell(number=F.col("block")), *[_cell(F.col(c)) for c in ("plot", "fire", "rodents")])
+    heads = F.concat(before, F.transform("hits", lambda h: _cell(h["hit"])), after)
 
-    def tab(i: int, value: str, scale: float) -> Column:
-        cells = F.concat(fixed, F.transform("hits", lambda h: _cell(number=h[value])),
-                         F.array(_cell(number=F.col("total_hits")), _cell(number=F.col("row_sum") * scale)))
-        return F.struct(F.lit(i + 1).alias("tab_no"), F.lit(COVER_TABS[i]).alias("tab"), cells.alias("cells"))
-    rows = wide.select("sheet_id", F.col("position").alias("line"), F.inline(F.array(tab(0, "proportion", 1.0), tab(1, "percent", 100.0))))
-    tabs = F.inline(F.array(*[F.struct(F.lit(i + 1).alias("tab_no"), F.lit(name).alias("tab")) for i, name in enumerate(COVER_TABS)]))
-    heads = wide.filter("position = 1").select("sheet_id", F.lit(0).alias("line"), F.concat(
-        before, F.transform("hits", lambda h: _cell(h["hit"])), after).alias("cells"))
-    empty = ws.cover_valid_sheets.join(ws.point_counts.select("sheet_id"), "sheet_id", "left_anti").select(
-        "sheet_id", F.lit(0).alias("line"), F.concat(before, after).alias("cells"))
-    return rows.unionByName(heads.unionByName(empty).select("*", tabs))
+    def tab(i: int, line: Column, cells: Column) -> Column:
+        return F.struct(F.lit(i + 1).alias("tab_no"), F.lit(COVER_TABS[i]).alias("tab"), line.cast("long").alias("line"), cells.alias("cells"))
+
+    def row(i: int, value: str, scale: float) -> Column:
+        return tab(i, F.col("position"), F.concat(fixed, F.transform("hits", lambda h: _cell(number=h[value])),
+                                                  F.array(_cell(number=F.col("total_hits")), _cell(number=F.col("row_sum") * scale))))
+    rows = F.array(row(0, "proportion", 1.0), row(1, "percent", 100.0))
+    lines = wide.select("sheet_id", F.inline(_after_headings(F.array(*[tab(i, F.lit(0), heads) for i in range(2)]), rows)))
+    empty = ws.cover_valid_sheets.join(ws.point_counts.select("sheet_id"), "sheet_id", "left_anti")
+    return lines.unionByName(empty.select("sheet_id", F.inline(F.array(*[tab(i, F.lit(0), F.concat(before, after)) for i in range(2)]))))
+
+
+def _after_headings(headings: Column, rows: Column) -> Column:
+    """The lines that a row of a report gives: a sheet's first row comes with its headings."""
+    return F.when(F.col("position") == 1, F.concat(headings, rows)).otherwise(rows)
 
 
 def density_lines(ws: Workspace) -> DataFrame:
@@ -78,11 +85,11 @@ def density_lines(ws: Workspace) -> DataFrame:
             .withColumn("totals", F.coalesce("totals", F.array().cast(totals.schema["totals"].dataType))))
     fixed = F.array(*map(_stamp, (F.col("date"), F.col("block"))), *map(_cell, (
         F.col("plot"), design.fire_of(F.col("plot")), design.rodents_of(F.col("plot")))))
-    rows = wide.select("sheet_id", F.col("position").alias("line"), F.concat(
-        fixed, F.transform("totals", lambda t: _cell(number=t["total_count"]))).alias("cells"))
-    heads = wide.filter("position = 1").select("sheet_id", F.lit(0).alias("line"), F.concat(
-        _headings(DENSITY_HEADINGS), F.transform("totals", lambda t: _cell(t["species"]))).alias("cells"))
-    return rows.unionByName(heads).select("*", F.lit(1).alias("tab_no"), F.lit(DENSITY_TAB).alias("tab"))
+    def line(number: Column, cells: Column) -> Column:
+        return F.array(F.struct(number.cast("long").alias("line"), cells.alias("cells")))
+    heads = line(F.lit(0), F.concat(_headings(DENSITY_HEADINGS), F.transform("totals", lambda t: _cell(t["species"]))))
+    rows = line(F.col("position"), F.concat(fixed, F.transform("totals", lambda t: _cell(number=t["total_count"]))))
+    return wide.select("sheet_id", F.lit(1).alias("tab_no"), F.lit(DENSITY_TAB).alias("tab"), F.inline(_after_headings(heads, rows)))
 
 
 def workbook_paths(ws: Workspace) -> DataFrame:
@@ -169,6 +176,38 @@ def read_current(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     return rows.join(latest, ["batch_id", "run"], "left_semi").select([c for c in rows.columns if c != "run"])
 
 
+def report_folder(spark: SparkSession, folder: str, batches: DataFrame, uploads: DataFrame, choices: DataFrame, out_dir: str) -> DataFrame:
+    """Turn a folder of uploaded files into cleaned workbooks: decode, bind, report and write every file.
+
+    The tables are those of ``decode_uploads``, the outputs and the result those of ``run_batches``: a row for each
+    file with its status, and the code of its error if it failed.
+    """
+    return run_batches(spark, Workspace(decode_uploads(spark, folder, batches, uploads, choices)), out_dir)
+
+
+def workbook_cells(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every cell of the current workbooks, read back: file_id, tab_no, row_pos, col_pos (from 1), text, number.
+
+    Headings are text. Below them, numbers and whole numbers typed as text are in ``number``, all else is in ``text``,
+    which is empty for an empty cell.
+    """
+    manifest = read_current(spark, out_dir, "output_manifest").select("file_id", F.concat(F.lit(f"{out_dir}/"), "path").alias("path"))
+    _, headers, rows = decode_workbooks(manifest)
+    tabs = ["_source", "sheet_index"]
+    heads = headers.groupBy(*tabs).agg(F.array_sort(F.collect_list(F.struct("pos", "header"))).alias("heads"))
+    width = heads.select(*tabs, F.size("heads").alias("width"))
+    first = heads.select(*tabs, F.lit(0).cast("long").alias("row_no"), F.size("heads").alias("width"), F.transform("heads", lambda h: h["header"]).alias("cells"))
+    lines = first.unionByName(rows.join(width, tabs).select(*tabs, "row_no", "width", "cells"))
+    cells = lines.select("*", F.explode(F.sequence(F.lit(1), "width")).alias("col_pos")).withColumn(
+        "text", F.coalesce(F.get("cells", F.col("col_pos") - 1), F.lit("")))
+    # The first columns hold stamps, blocks and names; those after them hold numbers.
+    is_number = (F.col("row_no") > 0) & F.when(F.col("col_pos") > len(DENSITY_HEADINGS), ~F.col("text").isin("", "inf", "-inf")).otherwise(
+        F.col("text").rlike("^-?[0-9]+$"))
+    return cells.join(manifest, F.col("_source") == F.col("path")).select(
+        "file_id", (F.col("sheet_index") + 1).alias("tab_no"), (F.col("row_no") + 1).alias("row_pos"), "col_pos",
+        F.when(~is_number, F.col("text")).alias("text"), F.when(is_number, F.col("text").cast("double")).alias("number"))
+
+
 # ---- report store -------------------------------------------------------------------------
 
 def store_rows(ws: Workspace) -> DataFrame:

@@ -263,8 +263,8 @@ class Workspace:
     def issues(self) -> DataFrame:
         observed = self.point_counts.select("sheet_id").distinct()
         empty_cover = self.cover_valid_sheets.join(observed, "sheet_id", "left_anti")
-        return quality.issues_log(self.routing, self.plan, self.fractional, self.point_count_audit,
-                                  self.density_warnings, empty_cover)
+        return self._shared(quality.issues_log(self.routing, self.plan, self.fractional, self.point_count_audit,
+                                               self.density_warnings, empty_cover))
 
     @cached_property
     def output_manifest(self) -> DataFrame:
@@ -272,7 +272,7 @@ class Workspace:
         ok = (self.tables.uploads.select("file_id", "batch_id", "file_name")
               .join(failed, "file_id", "left_anti")
               .join(self.tables.batches.select("batch_id", "mode"), "batch_id", "left"))
-        return routing.output_names(ok)
+        return self._shared(routing.output_names(ok))
 
     @cached_property
     def report_sizes(self) -> DataFrame:

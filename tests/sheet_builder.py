@@ -1,6 +1,8 @@
-"""Build small upload tables in memory for tests."""
+"""Build small upload tables and workbooks in memory for tests."""
 
 import datetime as dt
+import io
+import zipfile
 
 T0 = dt.datetime(2024, 5, 1, 12, 0, 0)
 
@@ -34,3 +36,12 @@ def make_tables(spark, files):
         spark.createDataFrame(headers, "sheet_id long, pos int, header string"),
         spark.createDataFrame(rows, "sheet_id long, row_no long, entered_at timestamp_ntz, cells array<string>"),
     )
+
+
+def edited(data: bytes, changes: dict[str, bytes]) -> bytes:
+    """The workbook with some parts replaced or added."""
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(data)) as old, zipfile.ZipFile(buf, "w") as new:
+        for name in {*old.namelist(), *changes}:
+            new.writestr(name, changes[name] if name in changes else old.read(name))
+    return buf.getvalue()
