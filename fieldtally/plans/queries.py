@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.operators import (binding, classify, cover, density, quality, reshape, routing, rows, similarity,
+from fieldtally.operators import (binding, classify, cover, density, effects, quality, reshape, routing, rows, similarity,
                                   summaries)
-from fieldtally.plans import exports
+from fieldtally.plans import checks, exports
 from fieldtally.plans.workspace import Workspace
 from fieldtally.session import run_dir
 from fieldtally.sources.tables import read_upload_tables
@@ -447,6 +447,17 @@ def report_store_merge(spark: SparkSession, folder: str) -> DataFrame:
     return latest.filter("label is not null").drop("uploaded_at")
 
 
+def export_sheet_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each good file's check tables beside its workbook under the shared folder, and list their lines."""
+    return checks.export_sheet_quality(workspace(spark, folder), run_dir(spark, "workbooks"))
+
+
+def treatment_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Effects of fire and rodents on each hit's cover, from the current reports' fully sampled blocks."""
+    ws = workspace(spark, folder)
+    return effects.treatment_effects(exports.latest_reports(exports.store_rows(ws)).filter("kind = 'cover'"), ws.design)
+
+
 # ---- streams ------------------------------------------------------------------------------
 
 _ROWS_FILE = "sheet_rows.parquet"
