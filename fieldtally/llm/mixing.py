@@ -161,6 +161,7 @@ def five_two_one(sources: list[str | None]) -> dict[str | None, float]:
 
 
 def mix_sources_query(spark, folder: str) -> DataFrame:
-    """How many words of each document a mix of all documents takes, with as many words in total."""
+    """How many words of each document a mix of all documents takes, with as many words in total, and for which shards."""
     mix = mix_sources(spark.read.parquet(f"{folder}/documents.parquet"), five_two_one, untaken=True)
-    return mix.groupBy("doc_id", "mix.size", "mix.source_size", "mix.target").agg(F.sum("mix.words").alias("taken"))
+    return mix.groupBy("doc_id", "mix.size", "mix.source_size", "mix.target").agg(
+        F.sum("mix.words").alias("taken"), F.sort_array(F.collect_set("mix.shard")).alias("shards"))  # a shard for each time

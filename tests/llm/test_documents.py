@@ -205,6 +205,19 @@ def test_token_totals(spark, docs):
     assert {(r.source, r.lang): r.n_tokens for r in rollups.token_totals(spark, store).collect()} == dict(want)
 
 
+def test_shards_get_the_blocks_that_the_tree_deals(spark):
+    """Each made-up document is a block of its own, so a shard's documents are its blocks."""
+    rows = [(i, "w " * 10, "abc"[i % 3]) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = mixing.mix_sources(docs, {"a": 3.0, "b": 2.0, "c": 1.0}, block_words=10, shard_words=700, seed=4)
+    found = Counter((r.source, r.mix.shard) for r in mix.collect())
+    blocks, n_shards = [450, 300, 150], round(9000 / 700)
+    quotas = [mixing.shard_quotas(blocks, n_shards, shard, 4) for shard in range(n_shards)]
+    assert found == Counter({(s, shard): int(n) for shard, (own, _) in enumerate(quotas) for s, n in zip("abc", own)})
+    assert sum(own for own, _ in quotas).tolist() == blocks and max(sum(own) for own, _ in quotas) - min(sum(own) for own, _ in quotas) <= 1
+    assert all((sum(own for own, _ in quotas[:i]) == before).all() for i, (_, before) in enumerate(quotas))
+
+
 def test_a_batch_that_stopped_before_its_commit_is_run_again(spark, docs, monkeypatch):
     store = run_dir(spark, "stopped")
     changes = docs.selectExpr("source", "lang", "'v1' as version", "1L as n_tokens", "1 as sign")
