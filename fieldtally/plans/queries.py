@@ -14,7 +14,7 @@ from fieldtally.operators import (binding, classify, cover, density, effects, qu
                                   summaries)
 from fieldtally.plans import checks, exports
 from fieldtally.plans.workspace import Workspace
-from fieldtally.session import run_dir
+from fieldtally.session import checkpointed, run_dir
 from fieldtally.sources.tables import read_upload_tables
 from fieldtally.streaming import incremental, live
 
@@ -455,7 +455,8 @@ def export_sheet_quality(spark: SparkSession, folder: str) -> DataFrame:
 def treatment_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Effects of fire and rodents on each hit's cover, from the current reports' fully sampled blocks."""
     ws = workspace(spark, folder)
-    return effects.treatment_effects(exports.latest_reports(exports.store_rows(ws)).filter("kind = 'cover'"), ws.design)
+    reports = exports.latest_reports(exports.store_rows(ws)).filter("kind = 'cover'")
+    return effects.treatment_effects(checkpointed(reports, spark), ws.design)  # read several times
 
 
 # ---- streams ------------------------------------------------------------------------------
