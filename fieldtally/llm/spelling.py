@@ -63,47 +63,52 @@ def _bit(number: Column) -> Column:
 
 
 def _edges(words: DataFrame, out: str) -> None:
-    """Write the edges of each level of the trie: node, letter, near, near_n, sizes, next, rests.
+    """Write the edges of each level of the trie: node, letter, tail, near_n, sizes, next, rests.
 
-    ``near`` is the word below the edge if there is just one. A node without a second word is left out. The
-    letter is empty where a word ends. ``sizes``, ``next`` and ``rests`` have a bit for each length of a word below
-    the edge, for each letter that comes next, and for each rest of a word. Levels above a word's middle aren't
-    needed for it.
+    ``tail`` is the rest of the word below the edge if there is just one. A node without a second word is left
+    out. The letter is empty where a word ends. ``sizes``, ``next`` and ``rests`` have a bit for each length of a
+    word below the edge, for each letter that comes next, and for each rest of a word. Levels above a word's middle
+    aren't needed for it.
     """
     length = F.char_length("word")
     middle = F.floor((length - 2) / 2).cast("int")  # of the shortest word that is one edit away
     at = words.select("word", "n", F.explode(F.sequence(middle + 1, length)).alias("level"))
-    edges = at.groupBy("level", F.substring("word", F.lit(1), F.col("level")).alias("node"),
-                       F.substring("word", F.col("level") + 1, F.lit(1)).alias("letter")).agg(
-        F.count("*").alias("words"), F.min(F.struct("word", "n")).alias("near"), F.bit_or(_bit(length)).alias("sizes"),
-        F.bit_or(_bit(F.hash(F.substring("word", F.col("level") + 2, F.lit(1))))).alias("next"),
-        F.bit_or(_bit(F.hash(F.substring("word", F.col("level") + 2, length)))).alias("rests"))
-    edge = F.struct("letter", *[F.when(F.col("words") == 1, F.col("near")[c]).alias(name) for c, name in (("word", "near"), ("n", "near_n"))],
-                    "sizes", "next", "rests")
+    tail = F.substring("word", F.col("level") + 2, length)
+    edges = at.select("level", F.substring("word", F.lit(1), F.col("level")).alias("node"), F.substring(
+        "word", F.col("level") + 1, F.lit(1)).alias("letter"), length.alias("size"), tail.alias("tail"), "n").groupBy("level", "node", "letter").agg(
+        F.count("*").alias("words"), F.min("tail").alias("tail"), F.sum("n").alias("near_n"), F.bit_or(_bit(F.col("size"))).alias("sizes"),
+        F.bit_or(_bit(F.hash(_first(F.col("tail"))))).alias("next"), F.bit_or(_bit(F.hash("tail"))).alias("rests"))
+    edge = F.struct("letter", F.when(F.col("words") == 1, F.col("tail")).alias("tail"), "near_n", "sizes", "next", "rests")
     nodes = edges.groupBy("level", "node").agg(F.collect_list(edge).alias("edges"), F.sum("words").alias("words"))  # an edge per letter
     nodes.filter("words > 1").select("level", "node", F.inline("edges")).write.partitionBy("level").parquet(out)
 
 
 def _step(states: DataFrame, edges: DataFrame) -> DataFrame:
     """The states after one level, and the words found one edit away (``near``)."""
-    letter, rest, near, length = F.col("letter"), F.col("rest"), F.col("near"), F.char_length("word")
-    fresh, follows, on = F.col("size") == 0, F.col("letter") == _first(F.col("rest")), F.col("near").isNull()
-    moved = states.join(edges, "node").filter(fresh | follows)
-    later = (F.char_length(near) > length) | ((F.char_length(near) == length) & (near > F.col("word")))
-    found = F.when(fresh, later & (F.levenshtein("word", "near", 1) == 1)).otherwise(near == F.concat("node", rest))
-    none = F.lit(None)
+    # What only depends on the state is computed once, and not for each edge that it meets.
+    rest = F.col("rest")
+    asks = states.select("*", _first(rest).alias("first"), _from(rest, 2).alias("rest2"), F.char_length("word").cast("int").alias("length"), *[
+        F.pmod(F.hash(text), F.lit(64)).cast("byte").alias(name) for name, text in (
+            ("next1", _first(rest)), ("rests1", rest), ("next2", F.substring(rest, 2, 1)), ("rests2", _from(rest, 2)))])
+    letter, tail, first, fresh = F.col("letter"), F.col("tail"), F.col("first"), F.col("size") == 0
+    follows, later, single = letter == first, (letter > first) & (first != ""), tail.isNotNull()
+
+    def leads(left: int, size: Column) -> Column:
+        """Whether the edge may lead to a word of this length and rest."""
+        bits = {"sizes": size, "next": F.col(f"next{left}"), "rests": F.col(f"rests{left}")}
+        some = [F.col(name).bitwiseAND(_bit(number)) != 0 for name, number in bits.items()]
+        return some[0] & some[1] & some[2]
+    # A single word below the edge of another letter can only differ here; below its own letter a word finds itself.
+    replaces = fresh & later & F.when(single, tail == F.col("rest2")).otherwise(leads(2, F.col("length")))
+    inserts = fresh & (letter != "") & F.when(single, tail == rest).otherwise(leads(1, F.col("length") + 1))
+    goes_on = follows & F.when(single, ~fresh & (tail == F.col("rest2"))).otherwise(fresh | leads(2, F.col("size")))
+    moved = asks.join(edges, "node").filter(fresh | follows).filter(replaces | inserts | goes_on)
 
     def state(when: Column, left: Column, size: Column) -> Column:
-        """A state after its edit, if the edge may lead to a word of this length and rest."""
-        bits = {"sizes": size, "next": F.hash(_first(left)), "rests": F.hash(left)}
-        leads = [F.col(name).bitwiseAND(_bit(number)) != 0 for name, number in bits.items()]
-        return F.when(on & when & leads[0] & leads[1] & leads[2], F.struct("word", "n", left, F.concat("node", letter), size, none, none).cast(STATE))
-    after = F.array(
-        F.when(found, F.struct("word", "n", none, none, none, "near", "near_n").cast(STATE)),
-        F.when(on & fresh & follows, F.struct("word", "n", _from(rest, 2), F.concat("node", letter), F.lit(0), none, none).cast(STATE)),
-        state(~fresh, _from(rest, 2), F.col("size")),
-        state(fresh & (letter > _first(rest)) & (rest != ""), _from(rest, 2), length),  # replaced
-        state(fresh, rest, length + 1))  # inserted
+        child = F.concat("node", letter)
+        return F.when(when, F.struct("word", "n", left, child, size, F.when(single, F.concat(child, tail)), F.when(single, F.col("near_n"))).cast(STATE))
+    after = F.array(state(goes_on, F.col("rest2"), F.col("size")), state(replaces, F.col("rest2"), F.col("length")),
+                    state(inserts, rest, F.col("length") + 1))
     return moved.select(F.inline(F.array_compact(after)))
 
 
@@ -114,7 +119,7 @@ def _near_in_trie(words: DataFrame) -> DataFrame:
     both = words.select(F.concat(F.lit(">"), "word").alias("word"), "n").unionByName(
         words.select(F.concat(F.lit("<"), F.reverse("word")).alias("word"), "n"))
     _edges(both, f"{out}/edges")
-    levels = spark.read.schema("node string, letter string, near string, near_n long, sizes long, next long, rests long, level int").parquet(f"{out}/edges")
+    levels = spark.read.schema("node string, letter string, tail string, near_n long, sizes long, next long, rests long, level int").parquet(f"{out}/edges")
     depths = [r["level"] for r in levels.select("level").distinct().collect()]  # at most TRIE_LETTERS
     if not depths:
         return spark.createDataFrame([], NEAR)
