@@ -61,22 +61,41 @@ def _contains_all(col, terms):
     return cond
 
 
-def _leftmost(terms):
-    return F.min(F.when(_contains_all("normalized", terms), F.struct("pos", "normalized")))
+def _leftmost(terms, barred=()):
+    fits = _contains_all("normalized", terms)
+    for term in barred:
+        fits = fits & ~F.col("normalized").contains(term)
+    return F.min(F.when(fits, F.struct("pos", "normalized")))
 
 
-def sheet_bindings(candidates: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFrame:
+def barred_terms(rules: DataFrame) -> dict[str, list[str]]:
+    """Binding rules (role, term) as the upper-case terms that bar a header from each role.
+
+    Rules are settings that people write, a few for each role, and become part of the expressions that bind columns.
+    """
+    barred: dict[str, list[str]] = {}
+    for r in rules.select("role", F.upper("term").alias("term")).distinct().orderBy("role", "term").collect():
+        if r.role not in ROLES or not r.term:
+            raise ValueError(f"not a binding rule: {r.role!r}, {r.term!r}")
+        barred.setdefault(r.role, []).append(r.term)
+    return barred
+
+
+def sheet_bindings(candidates: DataFrame, design: Design = DEFAULT_DESIGN,
+                   barred: dict[str, list[str]] | None = None) -> DataFrame:
     """One aggregation per sheet: the leftmost match of every role, the count columns and the header list.
 
     Columns: sheet_id, one (pos, normalized) struct per role (NULL if
     unmatched), ``_c`` the count columns sorted by (n, pos) and ``_h`` all
     candidate headers sorted by pos. The per-sheet arrays are bounded by the
-    sheet's width.
+    sheet's width. A header that holds one of a role's ``barred`` terms can't
+    take that role, but can take others.
     """
+    barred = barred or {}
     n = F.col("normalized").try_cast("int")
     is_count = ascii_digits_only(F.col("normalized")) & n.between(1, design.count_columns)
-    aggs = [_leftmost(terms).alias(role) for role, terms in ROLE_TERMS.items()]
-    aggs.append(F.coalesce(_leftmost(SPECIES_TERMS), _leftmost(SPECIES_FALLBACK_TERMS)).alias("species"))
+    aggs = [_leftmost(terms, barred.get(role, ())).alias(role) for role, terms in ROLE_TERMS.items()]
+    aggs.append(F.coalesce(*[_leftmost(terms, barred.get("species", ())) for terms in (SPECIES_TERMS, SPECIES_FALLBACK_TERMS)]).alias("species"))
     aggs.append(F.array_sort(F.collect_list(F.when(is_count, F.struct(n.alias("n"), "pos", "normalized")))).alias("_c"))
     aggs.append(F.array_sort(F.collect_list(F.struct("pos", "normalized"))).alias("_h"))
     return candidates.groupBy("sheet_id").agg(*aggs)

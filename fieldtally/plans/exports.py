@@ -210,6 +210,16 @@ def workbook_cells(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---- report store -------------------------------------------------------------------------
 
+def long_reports(ws: Workspace) -> DataFrame:
+    """Rows of all cover and density reports in one form: sheet_id, kind, stamp, block, plot, label, value."""
+    cover = ws.cover_report.select("sheet_id", F.lit("cover").alias("kind"), F.col("year").alias("stamp"),
+                                   F.col("block").cast("string").alias("block"), "plot",
+                                   F.col("hit").alias("label"), F.col("proportion").alias("value"))
+    dens = ws.density_report.select("sheet_id", F.lit("density").alias("kind"), F.col("date").alias("stamp"),
+                                    "block", "plot", F.col("species").alias("label"), F.col("total_count").alias("value"))
+    return cover.unionByName(dens)
+
+
 def store_rows(ws: Workspace) -> DataFrame:
     """Report rows of every successful file, keyed by output name, with the file's upload time.
 
@@ -218,12 +228,7 @@ def store_rows(ws: Workspace) -> DataFrame:
     files = (ws.output_manifest.select("file_id", "output_name_base")
              .join(ws.chosen.select("file_id", "sheet_id", "mode"), "file_id")
              .join(ws.tables.uploads.select("file_id", "uploaded_at"), "file_id"))
-    cover = ws.cover_report.select("sheet_id", F.lit("cover").alias("kind"), F.col("year").alias("stamp"),
-                                   F.col("block").cast("string").alias("block"), "plot",
-                                   F.col("hit").alias("label"), F.col("proportion").alias("value"))
-    dens = ws.density_report.select("sheet_id", F.lit("density").alias("kind"), F.col("date").alias("stamp"),
-                                    "block", "plot", F.col("species").alias("label"), F.col("total_count").alias("value"))
-    return files.join(cover.unionByName(dens), "sheet_id", "left").select(
+    return files.join(long_reports(ws), "sheet_id", "left").select(
         "output_name_base", "file_id", "uploaded_at", "kind", "stamp", "block", "plot", "label", "value")
 
 

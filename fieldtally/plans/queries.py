@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.operators import (binding, classify, cover, density, effects, quality, reshape, routing, rows, similarity,
                                   summaries)
-from fieldtally.plans import checks, exports
+from fieldtally.plans import checks, exports, repairs
 from fieldtally.plans.workspace import Workspace
 from fieldtally.session import checkpointed, run_dir
 from fieldtally.sources.tables import read_upload_tables
@@ -459,6 +459,18 @@ def treatment_effects(spark: SparkSession, folder: str) -> DataFrame:
     return effects.treatment_effects(checkpointed(reports, spark), ws.design)  # read several times
 
 
+# ---- repaired reports -----------------------------------------------------------------------
+
+def recover_failed_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports of files that lacked a field, from the first of their tabs and modes that works; writes their workbooks."""
+    return repairs.recover_failed_uploads(workspace(spark, folder), run_dir(spark, "recovered"))
+
+
+def rebound_reports(spark: SparkSession, folder: str, rules: DataFrame | None = None) -> DataFrame:
+    """Reports of sheets to which binding rules give other columns; writes their workbooks and what changed."""
+    return repairs.rebound_reports(workspace(spark, folder), run_dir(spark, "rebound"), rules)
+
+
 # ---- streams ------------------------------------------------------------------------------
 
 _ROWS_FILE = "sheet_rows.parquet"

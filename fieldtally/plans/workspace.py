@@ -40,13 +40,20 @@ def _cap_plan_descriptions(spark) -> None:
 
 
 class Workspace:
-    """Shared plans of one processing run over :class:`UploadTables`."""
+    """Shared plans of one processing run over :class:`UploadTables`.
+
+    ``routing`` replaces the choice of sheets and modes that the tables imply (same columns as
+    ``routing.file_routing``), and ``barred`` keeps headers from roles (see ``binding.sheet_bindings``).
+    """
 
     def __init__(self, tables: UploadTables, design: Design = DEFAULT_DESIGN,
                  broadcast_max_rows: int = BROADCAST_MAX_ROWS, rows_per_task: int = ROWS_PER_TASK,
-                 reuse: bool = True, column_fill: DataFrame | None = None):
+                 reuse: bool = True, column_fill: DataFrame | None = None,
+                 routing: DataFrame | None = None, barred: dict[str, list[str]] | None = None):
         self.tables = tables
         self._column_fill = column_fill
+        self._routing = routing
+        self.barred = barred
         self.design = design
         self.broadcast_max_rows = broadcast_max_rows
         self.rows_per_task = rows_per_task
@@ -92,6 +99,8 @@ class Workspace:
     # ---- routing and binding ---------------------------------------------------------
     @cached_property
     def routing(self) -> DataFrame:
+        if self._routing is not None:
+            return self._routing
         t = self.tables
         return routing.file_routing(t.batches, t.uploads, t.sheets, self.design)
 
@@ -110,7 +119,7 @@ class Workspace:
         """Filled-cell counts per header column; a caller may supply them (kept up to date incrementally)."""
         if self._column_fill is not None:
             return self._column_fill
-        return rows.column_fill(self.tables.sheet_headers, self.tables.sheet_rows)
+        return self._shared(rows.column_fill(self.tables.sheet_headers, self.tables.sheet_rows))
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -118,7 +127,7 @@ class Workspace:
 
     @cached_property
     def bindings(self) -> DataFrame:
-        return binding.sheet_bindings(self.candidates, self.design)
+        return binding.sheet_bindings(self.candidates, self.design, self.barred)
 
     @cached_property
     def roles(self) -> DataFrame:
@@ -269,9 +278,9 @@ class Workspace:
     @cached_property
     def output_manifest(self) -> DataFrame:
         failed = quality.file_errors(self.issues).select("file_id")
-        ok = (self.tables.uploads.select("file_id", "batch_id", "file_name")
+        ok = (self.tables.uploads.select("file_id", "file_name")
               .join(failed, "file_id", "left_anti")
-              .join(self.tables.batches.select("batch_id", "mode"), "batch_id", "left"))
+              .join(self.routing.select("file_id", "batch_id", "mode"), "file_id"))
         return self._shared(routing.output_names(ok))
 
     @cached_property

@@ -34,6 +34,15 @@ class UploadTables:
         rows = self.sheet_rows.join(sheets.select("sheet_id"), "sheet_id", "left_semi")
         return UploadTables(batches, uploads, sheets, headers, rows)
 
+    def of_files(self, files: DataFrame) -> "UploadTables":
+        """Cut the tables down to the files named by ``file_id``, with every tab of those files."""
+        files = files.select("file_id")
+        sheets = self.sheets.join(files, "file_id", "left_semi")
+        ids = sheets.select("sheet_id")
+        return UploadTables(self.batches, self.uploads.join(files, "file_id", "left_semi"), sheets,
+                            self.sheet_headers.join(ids, "sheet_id", "left_semi"),
+                            self.sheet_rows.join(ids, "sheet_id", "left_semi"))
+
 
 def read_upload_tables(spark: SparkSession, folder: str) -> UploadTables:
     """Read the five tables from ``<folder>/<name>.parquet``."""
