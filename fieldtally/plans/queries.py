@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.operators import (binding, classify, cover, density, effects, quality, reshape, routing, rows, similarity,
                                   summaries)
-from fieldtally.plans import checks, exports, repairs
+from fieldtally.plans import checks, corrections, exports, repairs
 from fieldtally.plans.workspace import Workspace
 from fieldtally.session import checkpointed, run_dir
 from fieldtally.sources.tables import read_upload_tables
@@ -417,6 +417,11 @@ def sheet_lineage_groups(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.sheet_lineage_groups(spark, files, _duplicate_groups(ws))
 
 
+def sheet_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells that differ between each corrected re-upload and the earlier sheet that it revises."""
+    return corrections.sheet_corrections(workspace(spark, folder))
+
+
 # ---- wide layouts, workbooks and the report store -----------------------------------------
 
 def cover_pivot(spark: SparkSession, folder: str) -> DataFrame:
