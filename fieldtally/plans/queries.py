@@ -16,7 +16,7 @@ from fieldtally.plans import checks, corrections, exports, repairs
 from fieldtally.plans.workspace import Workspace
 from fieldtally.session import checkpointed, run_dir
 from fieldtally.sources.tables import read_upload_tables
-from fieldtally.streaming import incremental, live
+from fieldtally.streaming import incremental, live, sessions
 
 
 # The workspace most recently opened per session. Opening a new one releases
@@ -477,49 +477,55 @@ def rebound_reports(spark: SparkSession, folder: str, rules: DataFrame | None =
 
 
 # ---- streams ------------------------------------------------------------------------------
+# A call with the ``work_dir`` of an earlier one goes on where that one stopped; without it, a job starts anew.
 
 _ROWS_FILE = "sheet_rows.parquet"
 
 
-def stream_dedup_rows(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dedup_rows(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Sheet rows read as a stream, each delivered row appended once."""
-    return live.stream_dedup_rows(spark, folder, run_dir(spark, "stream-dedup"), _ROWS_FILE)
+    return live.stream_dedup_rows(spark, folder, work_dir or run_dir(spark, "stream-dedup"), _ROWS_FILE)
 
 
-def entry_rate_hourly(spark: SparkSession, folder: str) -> DataFrame:
+def entry_rate_hourly(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Rows keyed in per sheet per clock hour, from the row stream."""
-    return live.entry_rate_hourly(spark, folder, run_dir(spark, "entry-rate"), _ROWS_FILE)
+    return live.entry_rate_hourly(spark, folder, work_dir or run_dir(spark, "entry-rate"), _ROWS_FILE)
 
 
-def _live(spark: SparkSession, folder: str, name: str, compute, key: str = "sheet_id") -> DataFrame:
-    return live.live_result(spark, read_upload_tables(spark, folder), folder, run_dir(spark, name),
+def entry_sessions_live(spark: SparkSession, folder: str, gap_seconds: int = 1800, work_dir: str | None = None) -> DataFrame:
+    """Data-entry sessions kept current from the row stream."""
+    return sessions.live_entry_sessions(spark, folder, work_dir or run_dir(spark, "entry-sessions"), gap_seconds, _ROWS_FILE)
+
+
+def _live(spark: SparkSession, folder: str, work_dir: str, compute, key: str = "sheet_id") -> DataFrame:
+    return live.live_result(spark, read_upload_tables(spark, folder), folder, work_dir,
                             compute, key, _ROWS_FILE)
 
 
-def _live_counts(spark: SparkSession, folder: str, name: str, kind: str) -> DataFrame:
-    return incremental.live_counts(spark, read_upload_tables(spark, folder), folder, run_dir(spark, name),
+def _live_counts(spark: SparkSession, folder: str, work_dir: str, kind: str) -> DataFrame:
+    return incremental.live_counts(spark, read_upload_tables(spark, folder), folder, work_dir,
                                    kind, _ROWS_FILE)
 
 
-def live_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
+def live_hit_counts(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Hit counts kept current while cover rows arrive (only new rows are read per micro-batch)."""
-    return _live_counts(spark, folder, "live-hit-counts", "hits")
+    return _live_counts(spark, folder, work_dir or run_dir(spark, "live-hit-counts"), "hits")
 
 
-def live_species_totals(spark: SparkSession, folder: str) -> DataFrame:
+def live_species_totals(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Species totals kept current while density rows arrive (only new rows are read per micro-batch)."""
-    return _live_counts(spark, folder, "live-species-totals", "species")
+    return _live_counts(spark, folder, work_dir or run_dir(spark, "live-species-totals"), "species")
 
 
-def live_point_count_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def live_point_count_alerts(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Point-count warnings raised and withdrawn as cover points arrive."""
-    hits = _live_counts(spark, folder, "live-point-alerts", "hits")
+    hits = _live_counts(spark, folder, work_dir or run_dir(spark, "live-point-alerts"), "hits")
     return cover.point_count_audit(cover.point_counts(hits))
 
 
-def batch_reports_incremental(spark: SparkSession, folder: str) -> DataFrame:
+def batch_reports_incremental(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Per-file batch outcome kept current while uploads and rows arrive."""
-    return _live(spark, folder, "batch-reports-live", lambda ws: ws.batch_status, "file_id")
+    return _live(spark, folder, work_dir or run_dir(spark, "batch-reports-live"), lambda ws: ws.batch_status, "file_id")
 
 
 # ---- learned helpers ----------------------------------------------------------------------
