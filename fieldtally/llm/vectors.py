@@ -20,9 +20,9 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 from fieldtally.llm.components import connected_components, merge_labels
 from fieldtally.session import checkpointed
 
-# Vectors for each pivot, and the most pivots: they are sent to every task.
+# Vectors for each pivot, of which a label has two or more; and the most pivots, as they are sent to every task.
 CELL = 20_000
-MAX_PIVOTS = 1000
+MAX_PIVOTS = 4000
 # Cells are joined in blocks of about this many vectors, two at a time.
 BLOCK = 4096
 
@@ -67,6 +67,23 @@ def _join_block(cosine: float):
     return join
 
 
+def _choose_pivots(distinct: DataFrame) -> dict[tuple, np.ndarray]:
+    """Pivots of each label and length, by its share of all vectors: the vector of the smallest id in each of some hash buckets.
+
+    With very many labels only the largest have pivots, and each other one is a cell of its own.
+    """
+    key = ["label", "size"]
+    sizes = distinct.groupBy(*key).agg(F.count("*").alias("n"))
+    total = distinct.count()
+    share = F.least(F.ceil(F.col("n") / CELL), F.floor(F.col("n") / max(total, 1) * MAX_PIVOTS / 2))
+    wanted = sizes.orderBy(F.desc("n"), *key).limit(MAX_PIVOTS // 4).select(*key, F.greatest(share, F.lit(2)).alias("pivots"))
+    chosen = distinct.join(F.broadcast(wanted), key).groupBy(*key, F.pmod(F.xxhash64("id"), "pivots")).agg(F.min("id").alias("id"))
+    pivots: dict[tuple, list] = {}
+    for p in distinct.join(F.broadcast(chosen), [*key, "id"], "left_semi").orderBy("id").collect():
+        pivots.setdefault((p["label"], p["size"]), []).append(p["vector"])
+    return {k: unit(p) for k, p in pivots.items()}
+
+
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
                  cosine: float = 0.93) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every row of ``vectors``.
@@ -86,15 +103,11 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                           F.col(label_col).alias("label"))
     distinct = checkpointed(rows.filter(usable).groupBy("label", "vector").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies")).withColumn("size", F.size("vector")), spark)
-    n_pivots = min(MAX_PIVOTS, distinct.count() // CELL)
-    pivots: dict[tuple, list] = {}
-    for p in distinct.orderBy(F.xxhash64("id"), "id").limit(n_pivots).collect():
-        pivots.setdefault((p["label"], p["size"]), []).append(p["vector"])
     radius = float(np.sqrt(2 - 2 * cosine))
-    cells = distinct.mapInPandas(_assign_cells({k: unit(p) for k, p in pivots.items()}, radius),
+    cells = distinct.mapInPandas(_assign_cells(_choose_pivots(distinct), radius),
                                  StructType([*distinct.schema.fields, StructField("cell", IntegerType()),
                                              StructField("home", BooleanType())]))
-    cells = checkpointed(cells, spark) if n_pivots else cells
+    cells = checkpointed(cells, spark)
     key = ["label", "size", "cell"]
     sizes = cells.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = cells.join(sizes, key).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
