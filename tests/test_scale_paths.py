@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.plans.workspace import Workspace
 from fieldtally.sources.tables import read_upload_tables
+from sheet_builder import make_tables
 
 
 def _rows(df):
@@ -68,3 +69,10 @@ def test_entry_sessions_do_not_depend_on_exchange_reuse(spark, data_dir):
         assert sum(r[3] for r in shared) == entered.count()
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_cover_rows_are_cleaned_once(spark):
+    ws = Workspace(make_tables(spark, [dict(mode="Cover Data", name="a.csv", headers=["Block", "Plot", "Basal"], rows=[["1", "bn ", " l"], ["1", "BN", "NaN"]])]))
+    assert ws.cover_rows.is_cached
+    assert sorted((r.plot, r.hit) for r in ws.cover_points.collect()) == [("BN", "L"), ("BN", "NO_HIT")]
+    ws.close()
