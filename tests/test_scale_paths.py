@@ -76,3 +76,10 @@ def test_cover_rows_are_cleaned_once(spark):
     assert ws.cover_rows.is_cached
     assert sorted((r.plot, r.hit) for r in ws.cover_points.collect()) == [("BN", "L"), ("BN", "NO_HIT")]
     ws.close()
+
+
+def test_row_sets_are_compared_without_their_cells(spark):
+    from fieldtally.operators.similarity import near_duplicate_sheets, row_hashes
+    rows = spark.range(24).selectExpr("id % 2 AS sheet_id", "id div 2 AS row_no", "array(string(id div 2)) AS cells")
+    assert row_hashes(rows).dtypes == [("sheet_id", "bigint"), ("row_no", "bigint"), ("rh", "bigint")]
+    assert _rows(near_duplicate_sheets(spark, row_hashes(rows))) == [(0, 1, 1.0)]
