@@ -83,3 +83,11 @@ def test_row_sets_are_compared_without_their_cells(spark):
     rows = spark.range(24).selectExpr("id % 2 AS sheet_id", "id div 2 AS row_no", "array(string(id div 2)) AS cells")
     assert row_hashes(rows).dtypes == [("sheet_id", "bigint"), ("row_no", "bigint"), ("rh", "bigint")]
     assert _rows(near_duplicate_sheets(spark, row_hashes(rows))) == [(0, 1, 1.0)]
+
+
+def test_dropping_copies_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    from fieldtally.operators import rows
+    monkeypatch.setattr(rows, "ROWS_PER_SORT", 10)
+    copies = spark.range(400).selectExpr("1L AS sheet_id", "id div 2 AS row_no", "array(string(id div 2)) AS cells")
+    once = rows.dedup_rows(copies, copies.count())
+    assert once.rdd.getNumPartitions() == 40 and once.count() == 200
