@@ -91,3 +91,9 @@ def test_dropping_copies_takes_more_tasks_for_more_rows(spark, monkeypatch):
     copies = spark.range(400).selectExpr("1L AS sheet_id", "id div 2 AS row_no", "array(string(id div 2)) AS cells")
     once = rows.dedup_rows(copies, copies.count())
     assert once.rdd.getNumPartitions() == 40 and once.count() == 200
+
+
+def test_previews_find_their_last_row_without_cells(spark):
+    from fieldtally.operators.rows import last_preview_row
+    rows = spark.range(60).selectExpr("id % 2 AS sheet_id", "id div 4 AS row_no")
+    assert _rows(last_preview_row(rows, 10)) == [(0, 9), (1, 9)]
