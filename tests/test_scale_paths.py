@@ -97,3 +97,10 @@ def test_previews_find_their_last_row_without_cells(spark):
     from fieldtally.operators.rows import last_preview_row
     rows = spark.range(60).selectExpr("id % 2 AS sheet_id", "id div 4 AS row_no")
     assert _rows(last_preview_row(rows, 10)) == [(0, 9), (1, 9)]
+
+
+def test_cells_become_numbers_before_copies_are_dropped(spark):
+    from fieldtally.operators.classify import cell_marks
+    marks = cell_marks(spark.sql("SELECT 1L AS sheet_id, 1L AS row_no, array(' BN ', NULL, '12', 'NA') AS cells"))
+    assert marks.dtypes[2] == ("marks", "array<bigint>")
+    assert marks.first().marks == [2 * 64 + 2, None, 2 * 64 + 1, None]
