@@ -23,6 +23,10 @@ from fieldtally.functions.cells import is_missing, strip
 HOLDOUT = 5
 
 
+# Training passes over its rows about a hundred times, and each time a share of the tasks sends its sums to the driver.
+TRAINING_TASKS = 16
+
+
 def _header_tokens(normalized) -> F.Column:
     """Words of a normalized header, plus a digits-only marker and the whole header."""
     words = F.split(F.regexp_replace(normalized, r"[^A-Z0-9 ]", " "), " +")
@@ -64,7 +68,7 @@ def sheet_mode_classifier(normalized: DataFrame, chosen: DataFrame, plan: DataFr
     va = VectorAssembler(inputCols=["tf", *numeric], outputCol="features")
     lr = LogisticRegression(maxIter=100, regParam=0.001)
     train = data.filter(F.col("label").isNotNull() & (F.pmod("sheet_id", F.lit(HOLDOUT)) != 0))
-    model = Pipeline(stages=[tf, va, lr]).fit(train)
+    model = Pipeline(stages=[tf, va, lr]).fit(train.coalesce(TRAINING_TASKS))
     pred = model.transform(data)
     p_cover = vector_to_array("probability")[1]
     return pred.select("sheet_id", F.when(p_cover >= 0.5, F.lit(COVER_MODE)).otherwise(F.lit(DENSITY_MODE)).alias("predicted"),
@@ -123,7 +127,7 @@ def header_role_classifier(candidates: DataFrame, rows: DataFrame, roles: DataFr
     idx = StringIndexer(inputCol="role", outputCol="label", handleInvalid="keep")
     lr = LogisticRegression(maxIter=100, regParam=0.001, family="multinomial")
     train = data.filter(F.col("role").isNotNull() & (F.pmod("sheet_id", F.lit(HOLDOUT)) != 0))
-    model = Pipeline(stages=[tf, va, idx, lr]).fit(train)
+    model = Pipeline(stages=[tf, va, idx, lr]).fit(train.coalesce(TRAINING_TASKS))
     names = model.stages[2].labels
     pred = model.transform(data)
     label_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("prediction").cast("int") + 1)

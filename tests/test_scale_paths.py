@@ -104,3 +104,8 @@ def test_cells_become_numbers_before_copies_are_dropped(spark):
     marks = cell_marks(spark.sql("SELECT 1L AS sheet_id, 1L AS row_no, array(' BN ', NULL, '12', 'NA') AS cells"))
     assert marks.dtypes[2] == ("marks", "array<bigint>")
     assert marks.first().marks == [2 * 64 + 2, None, 2 * 64 + 1, None]
+
+
+def test_training_uses_a_bounded_number_of_tasks():
+    from fieldtally.operators import classify
+    assert classify.TRAINING_TASKS <= 16
