@@ -88,7 +88,7 @@ def test_row_sets_are_compared_without_their_cells(spark):
 def test_dropping_copies_takes_more_tasks_for_more_rows(spark, monkeypatch):
     from fieldtally.operators import rows
     monkeypatch.setattr(rows, "ROWS_PER_SORT", 10)
-    copies = spark.range(400).selectExpr("1L AS sheet_id", "id div 2 AS row_no", "array(string(id div 2)) AS cells")
+    copies = spark.range(400).selectExpr("id div 100 AS sheet_id", "id div 2 AS row_no", "array(string(id div 2)) AS cells")
     once = rows.dedup_rows(copies, copies.count())
     assert once.rdd.getNumPartitions() == 40 and once.count() == 200
 
