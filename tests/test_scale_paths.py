@@ -1,6 +1,7 @@
 """The skew-safe paths give the same answers as the plain ones, and plans keep their shape."""
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -109,3 +110,21 @@ def test_cells_become_numbers_before_copies_are_dropped(spark):
 def test_training_uses_a_bounded_number_of_tasks():
     from fieldtally.operators import classify
     assert classify.TRAINING_TASKS <= 16
+
+
+def test_reports_keep_equal_points_and_tallies_as_one_row(spark):
+    counts = [str(n) for n in range(1, 13)]
+    tables = make_tables(spark, [
+        dict(mode="Cover Data", name="a.csv", headers=["Date", "Year", "Block", "Plot", "Basal"],
+             rows=[["May", None, "1", "BN", "L"], *[["May", "2020", "1", "bn ", "l"]] * 40]),
+        dict(mode="Density Data", name="b.csv", headers=["Date", "Year", "Block", "Plot", "Species", *counts],
+             rows=[["NAN", "2021", "1", "BN", "Poa", *["1"] * 12]] * 40)])
+    twice = replace(tables, sheet_rows=tables.sheet_rows.unionByName(tables.sheet_rows))
+    ws = Workspace(twice)
+    assert [r.n for r in ws.hit_counts.collect()] == [41]
+    assert [r.total_count for r in ws.species_totals.collect()] == [480.0]
+    assert (ws.cover_year.first().year, ws.density_date.first().date) == ("2020", "2021")
+    assert _rows(ws.used_rows) == [(1001, 41), (1002, 40)]
+    assert {r.status for r in ws.batch_status.collect()} == {"ok"}
+    assert max(kept.filter("sheet_id = 1001").count() for kept in ws._persisted if "row_no" in kept.columns) == 2
+    ws.close()
