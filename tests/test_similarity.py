@@ -145,3 +145,11 @@ def test_row_total_quantiles_are_actual_values_with_close_ranks(spark, folder):
             want_rank = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(k - want_rank) for k in ranks) <= tol
+
+
+def test_grouping_copies_sends_no_table_through_the_driver(spark):
+    from fieldtally.operators.similarity import duplicate_uploads
+    files = spark.range(6).selectExpr("id AS file_id", "id + 10 AS sheet_id")
+    found = duplicate_uploads(files, spark.range(6).selectExpr("id + 10 AS sheet_id", "string(id div 4) AS fingerprint"))
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 0, 4), (1, 0, 4), (2, 0, 4), (3, 0, 4), (4, 4, 2), (5, 4, 2)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
