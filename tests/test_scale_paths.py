@@ -128,3 +128,14 @@ def test_reports_keep_equal_points_and_tallies_as_one_row(spark):
     assert {r.status for r in ws.batch_status.collect()} == {"ok"}
     assert max(kept.filter("sheet_id = 1001").count() for kept in ws._persisted if "row_no" in kept.columns) == 2
     ws.close()
+
+
+def _logical_plan(df):
+    return df._jdf.queryExecution().analyzed().toString()
+
+
+def test_later_steps_start_from_a_settled_plan(spark):
+    ws = Workspace(make_tables(spark, [dict(mode="Cover Data", name="a.csv", headers=["Block", "Plot", "Basal"], rows=[["1", "BN", "L"]])]))
+    assert len(_logical_plan(ws.plan).strip().splitlines()) == 1
+    assert [r.hit for r in ws.hit_counts.collect()] == ["L"]
+    ws.close()
