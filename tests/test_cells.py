@@ -21,6 +21,16 @@ def test_strip_matches_python(spark):
     assert _eval(spark, C.strip, values) == [v.strip() for v in values]
 
 
+def test_strip_sees_whitespace_at_either_end(spark):
+    values = [a + b + c for a in ("", " ", "\x1f", "\u3000", "\xa0", "\xe9") for b in ("a b", "~", "!", "\x7f") for c in ("", "\n", "\x85", "\u2003", "\xe9")]
+    assert _eval(spark, C.strip, values) == [v.strip() for v in values]
+
+
+def test_cells_that_hold_a_code(spark):
+    values = [" bn ", "nan", " NaN\t", "NA", " NA", " ", "\u3000", "", "0", "nano", "x\nnan", None]
+    assert _eval(spark, C.holds_code, values) == [v is not None for v in _eval(spark, C.clean_code, values)]
+
+
 def test_missing_tokens(spark):
     values = ["NA", "n/a", "", " ", "nan", "Nan", None, "#N/A N/A"]
     assert _eval(spark, C.is_missing, values) == [True, True, True, False, True, False, True, True]

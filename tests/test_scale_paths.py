@@ -134,6 +134,19 @@ def _logical_plan(df):
     return df._jdf.queryExecution().analyzed().toString()
 
 
+def test_only_the_cell_of_the_hit_is_cleaned(spark):
+    from fieldtally.operators.cover import LAYERS, clean_cover_rows
+    cells = dict(block=["1", "2.5", "x", "1.0"], plot=["bn ", "BN", "BN", "BN"], foliar_1=["nan", None, " a", "NA"], foliar_2=[" b ", " ", "c", None],
+                 foliar_3=["c", "NaN ", None, None], basal=["l", None, "l", None])
+    rows = spark.createDataFrame([(1, i, 0, "2020", None, LAYERS, "NO_HIT", *row) for i, row in enumerate(zip(*cells.values()))],
+                                 "sheet_id long, row_no long, n_filled int, year_cell string, date_cell string, bound_layers array<string>, empty_hit_label string, "
+                                 + ", ".join(f"{c}_cell string" for c in cells))
+    cleaned = clean_cover_rows(rows)
+    assert _rows(cleaned.select("row_no", "block", "plot", "hit", "fractional")) == [
+        (0, 1, "BN", "B", False), (1, None, "BN", "NO_HIT", True), (2, None, "BN", "A", False), (3, 1, "BN", "NO_HIT", False)]
+    assert _logical_plan(cleaned).count("upper(") == 2  # the plot and the hit
+
+
 def test_later_steps_start_from_a_settled_plan(spark):
     ws = Workspace(make_tables(spark, [dict(mode="Cover Data", name="a.csv", headers=["Block", "Plot", "Basal"], rows=[["1", "BN", "L"]])]))
     assert len(_logical_plan(ws.plan).strip().splitlines()) == 1
