@@ -152,3 +152,21 @@ def test_later_steps_start_from_a_settled_plan(spark):
     assert len(_logical_plan(ws.plan).strip().splitlines()) == 1
     assert [r.hit for r in ws.hit_counts.collect()] == ["L"]
     ws.close()
+
+
+def test_equal_points_are_counted_before_they_are_shuffled(spark):
+    from fieldtally.operators.rows import counted_rows
+    rows = spark.createDataFrame([(1, n, "a") for n in [*range(-3, 130), None]] * 2 + [(1, 5, "b")], "sheet_id long, row_no long, cell string")
+    counted = counted_rows(rows)
+    assert sorted((r.cell, r.row_no or 0, r.n) for r in counted.collect()) == [
+        ("a", -3, 3), ("a", 0, 1), ("a", 0, 64), ("a", 64, 64), ("a", 128, 2), ("b", 5, 1)]
+    shuffled = counted._jdf.queryExecution().sparkPlan().toString()
+    assert "partial_bit_or" in shuffled and "REPARTITION" not in shuffled
+
+
+def test_each_kind_of_point_is_cleaned_once(spark):
+    ws = Workspace(make_tables(spark, [dict(mode="Cover Data", name="a.csv", headers=["Block", "Plot", "Basal"], rows=[["1", "BN", "L"], ["1.5", "BN", "L"]])]), reuse=False)
+    plan = _logical_plan(ws._point_groups)
+    assert plan.index("upper(") < plan.index("Aggregate")  # the plan's last step comes first
+    assert _rows(ws.fractional) == [(1001, 1, 2)]
+    ws.close()
