@@ -170,3 +170,16 @@ def test_each_kind_of_point_is_cleaned_once(spark):
     assert plan.index("upper(") < plan.index("Aggregate")  # the plan's last step comes first
     assert _rows(ws.fractional) == [(1001, 1, 2)]
     ws.close()
+
+
+def test_output_names_need_no_warnings(spark):
+    counts = [str(n) for n in range(1, 13)]
+    ws = Workspace(make_tables(spark, [
+        dict(mode="Cover Data", name="a.csv", headers=["Block", "Plot", "Basal"], rows=[["1", "BN", "L"]]),
+        dict(mode="Cover Data", name="b.csv", headers=["Block", "Plot", "Basal"], rows=[["1.5", "BN", "L"]]),
+        dict(mode="Density Data", name="c.csv", headers=["Block", "Plot", "Species", *counts], rows=[["1", "BN", "Poa", *["1"] * 12]])]))
+    manifest = ws.output_manifest
+    assert sorted(r.file_id for r in manifest.collect()) == [1, 3]
+    assert "row_total" not in manifest._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.file_id, r.code) for r in ws.issues.collect()} == {(1, "POINT_COUNT"), (2, "FRACTIONAL_BLOCK")}
+    ws.close()
