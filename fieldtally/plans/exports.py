@@ -142,6 +142,8 @@ def run_batches(spark: SparkSession, ws: Workspace, out_dir: str) -> DataFrame:
     changes nothing.
     """
     run = f"r{uuid.uuid4().hex}"
+    # Nearly all outputs need the routing, and each report makes both a table and the workbooks.
+    ws.share("routing", "cover_report", "density_report")
     batch_of = ws.routing.select("file_id", "sheet_id", "batch_id")
     of_sheet = batch_of.select("sheet_id", "batch_id").filter("sheet_id is not null")
     workbooks = f"{out_dir}/workbooks/run={run}"

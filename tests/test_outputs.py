@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +72,23 @@ def test_workbooks_and_a_file_that_turns_bad(spark, tmp_path):
     assert exports.read_current(spark, out, "cover_report").count() == 0
 
 
+def test_a_batch_run_makes_each_report_once(spark, tmp_path):
+    """Made-up sheets with empty cells, of which one upload is listed twice and one row delivered twice."""
+    t = make_tables(spark, [COVER | {"name": "a.csv", "rows": [["2", "BN", "L", "ABCD", None], [None] * 5, ["3", None, "L", None, "2023"]]},
+                            DENSITY | {"name": "b.csv", "rows": [["1", "US", "Zea", "2", "0.5", None], ["1", "BN", None, "1", None, "May 3"]]},
+                            {"mode": "Cover Data", "name": "c.pdf"}])
+    t = replace(t, uploads=t.uploads.union(t.uploads.filter("file_id = 1")), sheet_rows=t.sheet_rows.union(t.sheet_rows.filter("row_no = 1")))
+    ws, out = Workspace(t), str(tmp_path)
+    status = exports.run_batches(spark, ws, out).distinct().collect()
+    assert ws.routing.is_cached and ws.cover_report.is_cached and ws.density_report.is_cached
+    assert {(r.file_id, r.error_code) for r in status} == {(1, None), (2, None), (3, "UNSUPPORTED_FORMAT")}
+    cover = exports.read_current(spark, out, "cover_report").distinct().collect()
+    assert sorted((r.block, r.plot, r.hit, r.hits) for r in cover) == [(2, "BN", "ABCD", 1), (2, "BS", "ABCD", 0), (2, "UN", "ABCD", 0), (2, "US", "ABCD", 0)]
+    density = exports.read_current(spark, out, "density_report").collect()
+    assert len(density) == 20 and [(r.block, r.plot, r.species, r.total_count) for r in density if r.total_count] == [("1", "US", "Zea", 2.5)]
+    ws.close()
+
+
 def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
     lines = spark.range(8).selectExpr("concat(id, '.xlsx') as path", "1 as tab_no", "'Data' as tab", "0 as line",
                                       "array(named_struct('text', if(id = 5, raise_error('made up'), 'x'))) as cells")
