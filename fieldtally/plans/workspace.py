sheet_quality_summary: find fractional blocks in rows that are already kept

Symptom: The rows of cover sheets were read, shuffled and cleaned a second time, only to find the sheets with a fractional block. All cleaned rows were also stored, although they are read once.
Evidence: On 4.8 million sheet rows, the query read 14,702,871 rows, shuffled 263 MB and took 112 CPU seconds. The stage that cleaned and stored the cover rows was the largest, with 46 s of task time.
Fix: Fractional blocks are looked up in the distinct rows that the run keeps, and Spark cleans only the columns that the job needs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1596 -> 1253 s, shuffle 3.88 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 8.57 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 343 -> 110 MB; at 6 GB of input CPU 9871 -> 6262 s, shuffle 48.94 -> 33.09 GB, spill 13.06 -> 6.98 GB, read 34.32 -> 51.36 GB, longest task 36 -> 16 s, peak JVM execution memory of a task 1074 -> 839 MB; with hot keys, at 1 GB of input CPU 1679 -> 1218 s, shuffle 3.81 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 8.30 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 343 -> 110 MB.

@@ -206,7 +206,10 @@ class Workspace:
     @cached_property
     def _points(self) -> DataFrame:
         """Cover rows, copies included, with no more than the reports need of them (see ``cover.report_points``)."""
-        return cover.report_points(cover.clean_points(cover.point_cells(self._role_cells(COVER_MODE))), self.design)
+        return self._report_points(self._role_cells(COVER_MODE))
+
+    def _report_points(self, bound: DataFrame) -> DataFrame:
+        return cover.report_points(cover.clean_points(cover.point_cells(bound)), self.design)
 
     @cached_property
     def _point_groups(self) -> DataFrame:
@@ -225,9 +228,19 @@ class Workspace:
     def _valid_point_groups(self) -> DataFrame:
         return self.join_sheets(self._point_groups.filter(F.col("block").isNotNull()), self.fractional.select("sheet_id"), "left_anti")
 
+    def _valid_cover_rows(self, bound: DataFrame) -> DataFrame:
+        """Cleaned cover rows of the sheets without a fractional block, from kept distinct rows.
+
+        Fractional blocks are looked up in the same rows, so that the tables aren't read again for them. A job reads the
+        cleaned rows once and needs a few of their columns, so only those are cleaned and none is kept.
+        """
+        fractional = self._report_points(bound).filter("fractional").select("sheet_id", "row_no", "fractional")
+        failed = cover.fractional_block_check(rows.counted_rows(fractional))
+        return self.join_sheets(cover.clean_cover_rows(bound), failed.select("sheet_id"), "left_anti")
+
     @cached_property
     def cover_valid_rows(self) -> DataFrame:
-        return self.join_sheets(self.cover_rows, self.fractional.select("sheet_id"), "left_anti")
+        return self._valid_cover_rows(self.bound.filter(F.col("mode") == COVER_MODE))
 
     @cached_property
     def cover_kept(self) -> DataFrame:

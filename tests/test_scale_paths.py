@@ -183,3 +183,22 @@ def test_output_names_need_no_warnings(spark):
     assert "row_total" not in manifest._jdf.queryExecution().optimizedPlan().toString()
     assert {(r.file_id, r.code) for r in ws.issues.collect()} == {(1, "POINT_COUNT"), (2, "FRACTIONAL_BLOCK")}
     ws.close()
+
+
+def _checked_sheets(spark):
+    """Made-up sheets with empty cells and rows delivered twice; the second has a fractional block."""
+    t = make_tables(spark, [
+        dict(mode="Cover Data", name="a.csv", headers=["Block", "Plot", "Basal"], rows=[["1", "bn", " l"], [None] * 3, ["x", "BN", "L"], ["1", None, "L"], ["2", "US", "nan"]]),
+        dict(mode="Cover Data", name="b.csv", headers=["Block", "Plot", "Basal"], rows=[["1", "BN", "L"], ["1.5", "XX", None]]),
+        dict(mode="Density Data", name="c.csv", headers=["Block", "Plot", "Species", "1"], rows=[["1", "BN", "Poa", "2"], ["B1", "US", None, "1"], [None, "US", "Poa", "1"], [None] * 4])])
+    return replace(t, sheet_rows=t.sheet_rows.union(t.sheet_rows.filter("row_no < 3")))
+
+
+def test_rows_are_read_once_for_their_quality(spark):
+    from fieldtally.operators.summaries import quality_classes
+    ws = Workspace(_checked_sheets(spark))
+    classes = quality_classes(ws.cover_valid_rows, ws.density_rows)
+    assert len(ws._persisted) == 1  # fractional blocks are found in the same rows
+    assert _rows(classes) == [(1001, "bad_block", 1), (1001, "bad_plot", 1), (1001, "blank", 1), (1001, "used", 2),
+                              (1003, "bad_block", 1), (1003, "blank", 1), (1003, "no_species", 1), (1003, "used", 1)]
+    ws.close()
