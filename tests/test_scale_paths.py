@@ -202,3 +202,12 @@ def test_rows_are_read_once_for_their_quality(spark):
     assert _rows(classes) == [(1001, "bad_block", 1), (1001, "bad_plot", 1), (1001, "blank", 1), (1001, "used", 2),
                               (1003, "bad_block", 1), (1003, "blank", 1), (1003, "no_species", 1), (1003, "used", 1)]
     ws.close()
+
+
+def test_layer_codes_need_cover_rows_only(spark):
+    from fieldtally.operators.cover import layer_codes_with_default
+    ws = Workspace(_checked_sheets(spark))
+    codes = layer_codes_with_default(ws.cover_kept, "none")
+    assert _rows(codes) == [(1001, 1, "basal", "L"), (1001, 5, "basal", "none")]
+    assert [_rows(kept.select("sheet_id").distinct()) for kept in ws._persisted] == [[(1001,), (1002,)]]
+    ws.close()
